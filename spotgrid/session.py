@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or the directory set through
     ``SparkContext.setCheckpointDir``).  Jobs keep their state, stores and
     stream checkpoints below it so that they survive the loss of an executor.
+    When neither is set, a session with a local master (a single machine, as in
+    tests) gets a fresh folder of its own; on a cluster the job refuses to run,
+    since a machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spotgrid-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
