@@ -22,6 +22,7 @@ from spotgrid.operators import documents as docs_op
 from spotgrid.operators import quantiles, revisions
 from spotgrid.session import new_work_dir
 from spotgrid.sources import tables
+from spotgrid.sources import requests as req
 from spotgrid.sources.store import HistoryStore, stage_batch
 
 
@@ -188,3 +189,11 @@ def history_as_of(spark, tables_dir, as_of: dt.datetime = AS_OF):
                             v.where(F.col("fetched_at") <= cutoff), runs,
                             new_work_dir(spark, "as-of"))
     return store.history()
+
+
+RUN_DATE = dt.date(2026, 10, 29)
+
+
+def request_plan(spark, tables_dir, as_of: dt.date = RUN_DATE, days_back: int = 7):
+    """One price request per registered zone for a run date and lookback."""
+    return req.request_plan(tables.market_zones(spark, tables_dir), as_of, days_back)

@@ -7,8 +7,9 @@ the zones and thresholds as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotgrid.operators import clipping, coverage, decoupling as dc, profiles as pf, quantiles
+from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, profiles as pf, quantiles
 from spotgrid.sources import tables
 
 ZONE_A, ZONE_B = "LUMA", "ORSA"
@@ -208,3 +209,53 @@ def link_decoupling_by_daytype(spark, tables_dir, major=MAJOR):
 def link_daily_decoupling(spark, tables_dir, major=MAJOR):
     _, rows = _links(spark, tables_dir)
     return dc.link_daily_decoupling(rows, major)
+
+
+def coupling_components(spark, tables_dir, tolerance=MINOR):
+    return coupling.coupling_components(_history(spark, tables_dir),
+                                        tables.zone_links(spark, tables_dir), tolerance)
+
+
+def analysis_results(prices: DataFrame, zone_a: str = ZONE_A, zone_b: str = ZONE_B,
+                     minor: float = MINOR, major: float = MAJOR) -> dict[str, DataFrame]:
+    """Every market analysis over one cached scan of the history, by name.
+
+    The scan (three columns) and the aligned pair frame are cached once and
+    shared by all results; each result stays a lazy DataFrame.
+    """
+    base = prices.select("bidding_zone", "period_start", "period_end", "price_eur_mwh").persist()
+    pair = dc.zone_spread(base, zone_a, zone_b).persist()
+    return {
+        "dataset_summary": pf.dataset_summary(base),
+        "hourly_profile": pf.hourly_profile(base),
+        "hourly_profile_wide": pf.hourly_profile_wide(base, zone_a, zone_b),
+        "extreme_hours": pf.extreme_hours(base, zone_a),
+        "zone_spread": pair,
+        "spread_tiers": dc.spread_tiers(pair, minor, major),
+        "top_spreads": dc.top_spreads(pair, major),
+        "decoupling_by_hour": dc.decoupling_by_hour(pair, major),
+        "decoupling_top_days": dc.decoupling_top_days(pair, major),
+        "decoupling_day_coverage": dc.decoupling_day_coverage(pair, major),
+        "decoupling_by_daytype": dc.decoupling_by_daytype(pair, major),
+        "daytype_stats": pf.daytype_stats(base),
+        "weekend_delta": pf.weekend_delta(base, zone_a),
+        "daytype_hourly_profile": pf.daytype_hourly_profile(base, zone_a),
+        "daily_average": pf.daily_average(base),
+        "daily_average_wide": pf.daily_average_wide(base, zone_a, zone_b),
+        "trend_change": pf.trend_change(base, zone_a),
+        "daily_volatility": pf.daily_volatility(base),
+        "top_volatile_days": pf.top_volatile_days(base, zone_a),
+        "price_outliers": pf.price_outliers(base),
+    }
+
+
+def analysis_report(spark, tables_dir, zone_a=ZONE_A, zone_b=ZONE_B):
+    """All analyses as one table: the analysis name and each result row as JSON."""
+    results = analysis_results(_history(spark, tables_dir), zone_a, zone_b)
+    parts = [df.select(F.lit(name).alias("analysis"),
+                       F.to_json(F.struct(*df.columns)).alias("result"))
+             for name, df in results.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
