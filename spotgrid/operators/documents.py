@@ -84,35 +84,34 @@ def _all_periods(doc: Column) -> Column:
                                   p.alias("p")))))
 
 
-def _period_bad_value(p: Column) -> Column:
-    ti = p["timeInterval"]
-    point_bad = lambda pt: (
-        pt["position"].isNull() | pt["price.amount"].isNull()
-        | ~F.trim(pt["position"]).rlike(_INTEGER)
-        | ~(F.trim(pt["price.amount"]).rlike(_DECIMAL)
-            | F.trim(pt["price.amount"]).rlike(_NAN)))
-    return (ti.isNull() | ti["start"].isNull() | ti["end"].isNull()
-            | p["resolution"].isNull()
-            | _wall_time(ti["start"]).isNull() | _wall_time(ti["end"]).isNull()
-            | F.coalesce(F.exists(F.coalesce(p["Point"], F.array()), point_bad),
-                         F.lit(True)))
-
-
 def _decode_period(e: Column) -> Column:
+    """Decode one Period once: typed values plus the flags validation needs."""
     p = e["p"]
     start = _wall_time(p["timeInterval"]["start"])
     end = _wall_time(p["timeInterval"]["end"])
     m = _minutes(p["resolution"])
     n = F.greatest(F.lit(0), F.floor(F.timestamp_diff("MINUTE", start, end) / m)).cast("int")
-    points = F.transform(
-        F.coalesce(p["Point"], F.array()),
-        lambda pt, k: F.struct(k.alias("point_idx"),
-                               F.trim(pt["position"]).try_cast("int").alias("position"),
-                               _price(pt["price.amount"]).alias("price_eur_mwh")))
+
+    def point(pt, k):
+        pos, price = F.trim(pt["position"]), F.trim(pt["price.amount"])
+        pos_ok = F.coalesce(pos.rlike(_INTEGER), F.lit(False))
+        is_decimal = F.coalesce(price.rlike(_DECIMAL), F.lit(False))
+        price_ok = is_decimal | F.coalesce(price.rlike(_NAN), F.lit(False))
+        return F.struct(k.alias("point_idx"),
+                        F.when(pos_ok, pos.try_cast("int")).alias("position"),
+                        F.when(is_decimal, price.cast("double")).alias("price_eur_mwh"),
+                        (pos_ok & price_ok).alias("ok"))
+
+    points = F.transform(F.coalesce(p["Point"], F.array()), point)
+    res = p["resolution"]
+    bad_value = (start.isNull() | end.isNull() | res.isNull()
+                 | F.exists(points, lambda x: ~x["ok"]))
     return F.struct(e["series_idx"].alias("series_idx"), e["period_idx"].alias("period_idx"),
                     start.alias("block_start"), end.alias("block_end"),
                     m.alias("resolution_minutes"), n.alias("slot_count"),
-                    points.alias("points"))
+                    points.alias("points"),
+                    (res.isNotNull() & F.coalesce(m <= 0, F.lit(True))).alias("bad_resolution"),
+                    bad_value.alias("bad_value"))
 
 
 def spread(documents: DataFrame) -> DataFrame:
@@ -127,6 +126,16 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents
 
 
+def _pin(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, evaluated once per row.
+
+    Projections that reference an expensive column are merged by the
+    optimizer, which would evaluate it again at every reference; a generator
+    over a one-element array is a boundary it keeps.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def validate_documents(documents: DataFrame) -> DataFrame:
     """Classify every landed row and decode the periods of usable documents.
 
@@ -135,37 +144,42 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     ``slot_count`` (slots an 'ok' document yields, else null) and ``periods``
     (decoded blocks of an 'ok' document, else null); the body is kept for
     quarantine and pruned wherever it is not selected.  One row per input row:
-    repeated landings are not removed here.
+    repeated landings are not removed here.  The body is parsed once and each
+    Period decoded once.
     """
     xml = F.col("xml")
-    doc = F.from_xml(xml, XML_SCHEMA, XML_OPTIONS)
     root = F.regexp_extract(xml, _ROOT, 4)
     closed = F.rtrim(xml).endswith(F.concat(F.lit("</"), root, F.lit(">"))) | \
         F.rtrim(xml).endswith(F.lit("/>"))
-    staged = (documents
-              .withColumn("_doc", F.when((F.col("http_status") == 200) & xml.isNotNull(), doc))
-              .withColumn("_periods", _all_periods(F.col("_doc"))))
+    parse = F.when((F.col("http_status") == 200) & xml.isNotNull(),
+                   F.from_xml(xml, XML_SCHEMA, XML_OPTIONS))
+    staged = _pin(documents, "_doc", parse)
+    staged = _pin(staged, "_dec", F.transform(_all_periods(F.col("_doc")), _decode_period))
     malformed = (xml.isNull() | F.col("_doc").isNull()
                  | F.col("_doc._corrupt_record").isNotNull()
                  | ~F.coalesce(closed, F.lit(False)))
     no_data = (F.coalesce(F.col("_doc._xmlns"), F.lit("")) != PRICE_NAMESPACE) | \
-        (F.size("_periods") == 0)
-    bad_res = F.exists("_periods", lambda e: e["p"]["resolution"].isNotNull()
-                       & F.coalesce(_minutes(e["p"]["resolution"]) <= 0, F.lit(True)))
-    bad_val = F.exists("_periods", lambda e: _period_bad_value(e["p"]))
+        (F.size("_dec") == 0)
     verdict = (F.when(F.col("http_status") != 200, F.lit(ERROR_STATUS))
                .when(malformed, F.lit(MALFORMED))
                .when(no_data, F.lit(NO_DATA))
-               .when(bad_res, F.lit(BAD_RESOLUTION))
-               .when(bad_val, F.lit(BAD_VALUE))
+               .when(F.exists("_dec", lambda d: d["bad_resolution"]), F.lit(BAD_RESOLUTION))
+               .when(F.exists("_dec", lambda d: d["bad_value"]), F.lit(BAD_VALUE))
                .otherwise(F.lit(OK)))
-    staged = staged.withColumn("verdict", verdict)
-    periods = F.when(F.col("verdict") == OK, F.transform("_periods", _decode_period))
+    staged = _pin(staged, "verdict", verdict)
+    periods = F.when(F.col("verdict") == OK, F.transform("_dec", lambda d: F.struct(
+        d["series_idx"].alias("series_idx"), d["period_idx"].alias("period_idx"),
+        d["block_start"].alias("block_start"), d["block_end"].alias("block_end"),
+        d["resolution_minutes"].alias("resolution_minutes"),
+        d["slot_count"].alias("slot_count"),
+        F.transform(d["points"], lambda x: F.struct(
+            x["point_idx"].alias("point_idx"), x["position"].alias("position"),
+            x["price_eur_mwh"].alias("price_eur_mwh"))).alias("points"))))
     return (staged.withColumn("periods", periods)
             .withColumn("slot_count", F.aggregate(
                 "periods", F.lit(0).cast("bigint"),
                 lambda acc, p: acc + p["slot_count"].cast("bigint")))
-            .drop("_doc", "_periods"))
+            .drop("_doc", "_dec"))
 
 
 def document_verdicts(validated: DataFrame) -> DataFrame:
