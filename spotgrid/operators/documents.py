@@ -90,7 +90,8 @@ def _decode_period(e: Column) -> Column:
     start = _wall_time(p["timeInterval"]["start"])
     end = _wall_time(p["timeInterval"]["end"])
     m = _minutes(p["resolution"])
-    n = F.greatest(F.lit(0), F.floor(F.timestamp_diff("MINUTE", start, end) / m)).cast("int")
+    n = F.when(m > 0, F.greatest(F.lit(0), F.floor(
+        F.try_divide(F.timestamp_diff("MINUTE", start, end), m)))).cast("int")
 
     def point(pt, k):
         pos, price = F.trim(pt["position"]), F.trim(pt["price.amount"])
@@ -149,8 +150,10 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     """
     xml = F.col("xml")
     root = F.regexp_extract(xml, _ROOT, 4)
+    # Nothing may follow the root element: it ends the body, or the body is a
+    # single self-closed root.
     closed = F.rtrim(xml).endswith(F.concat(F.lit("</"), root, F.lit(">"))) | \
-        F.rtrim(xml).endswith(F.lit("/>"))
+        xml.rlike(_ROOT + r"[^<>]*/>\s*$")
     parse = F.when((F.col("http_status") == 200) & xml.isNotNull(),
                    F.from_xml(xml, XML_SCHEMA, XML_OPTIONS))
     staged = _pin(documents, "_doc", parse)

@@ -131,19 +131,32 @@ def late_documents(spark, tables_dir):
 
 # --- jobs that write the history store -----------------------------------
 
+def parsed_table(v: DataFrame, path: str) -> DataFrame:
+    """Write validated documents once and read them back.
+
+    The jobs below use the parsed documents several times (quarantine,
+    publishability, slots, audit); a written table parses each body once,
+    cuts the lineage and survives the loss of an executor.  Bodies are kept
+    only for invalid documents, which go to the quarantine.
+    """
+    body = F.when(F.col("verdict").isin(*docs_op.INVALID_VERDICTS), F.col("xml"))
+    return stage_batch(v.withColumn("xml", body), path)
+
+
 def apply_documents(spark: SparkSession, history: DataFrame, v: DataFrame, runs: DataFrame,
                     work: str) -> HistoryStore:
     """Merge the winning revisions of ``runs``' documents into a new store.
 
-    Writes ``history/`` (the store), ``quarantine/`` (invalid documents with
-    their verdict and body), ``staging/`` (the batch) and ``audit/`` below
-    ``work``.
+    ``v`` holds validated documents (best a :func:`parsed_table`).  Writes
+    ``history/`` (the store), ``quarantine/`` (invalid documents with their
+    verdict and body), ``staging/`` (the batch) and ``audit/`` below ``work``.
     """
     store = HistoryStore(spark, f"{work}/history").initialize(history)
     (v.where(F.col("verdict").isin(*docs_op.INVALID_VERDICTS))
      .select("doc_seq", "run_id", "bidding_zone", "http_status", "landed_at", "verdict", "xml")
      .dropDuplicates(["doc_seq"])
      .write.mode("overwrite").parquet(f"{work}/quarantine"))
+    runs = stage_batch(runs.select("run_id"), f"{work}/runs")
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
     batch = stage_batch(revisions.dedup_revisions(slots), f"{work}/staging")
     store.merge(batch)
@@ -154,22 +167,22 @@ def apply_documents(spark: SparkSession, history: DataFrame, v: DataFrame, runs:
 
 def backfill_ingest(spark, tables_dir):
     """Apply every publishable backfill run to the stored history; return it all."""
-    v = validated(spark, tables_dir)
+    work = new_work_dir(spark, "backfill")
+    v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
     runs = _publishable(spark, tables_dir, v, kinds=["backfill"])
-    store = apply_documents(spark, tables.price_history(spark, tables_dir), v, runs,
-                            new_work_dir(spark, "backfill"))
+    store = apply_documents(spark, tables.price_history(spark, tables_dir), v, runs, work)
     return store.history()
 
 
 def upsert_prices(spark, tables_dir, run_id=None):
     """Merge one run's winning slots (default: the first publishable run)."""
-    v = validated(spark, tables_dir)
+    work = new_work_dir(spark, "upsert")
+    v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
     runs = _publishable(spark, tables_dir, v)
     if run_id is None:
         first = runs.agg(F.min("run_id")).first()[0]
         run_id = -1 if first is None else first
     chosen = runs.where(F.col("run_id") == F.lit(run_id))
-    work = new_work_dir(spark, f"upsert-{run_id}")
     store = apply_documents(spark, tables.price_history(spark, tables_dir), v, chosen, work)
     return store.history()
 
@@ -180,14 +193,14 @@ AS_OF = dt.datetime(2026, 10, 28, 0, 0, 0)
 def history_as_of(spark, tables_dir, as_of: dt.datetime = AS_OF):
     """The history as it stood at ``as_of``: stored rows plus every run that was
     publishable (judged on all its documents) and wholly fetched by then."""
-    v = validated(spark, tables_dir)
+    work = new_work_dir(spark, "as-of")
+    v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
     cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     fetched = (tables.price_documents(spark, tables_dir).groupBy("run_id")
                .agg(F.max("fetched_at").alias("_last")).where(F.col("_last") <= cutoff))
     runs = _publishable(spark, tables_dir, v).join(fetched.select("run_id"), "run_id", "left_semi")
     store = apply_documents(spark, tables.price_history(spark, tables_dir),
-                            v.where(F.col("fetched_at") <= cutoff), runs,
-                            new_work_dir(spark, "as-of"))
+                            v.where(F.col("fetched_at") <= cutoff), runs, work)
     return store.history()
 
 
