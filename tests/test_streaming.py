@@ -129,3 +129,32 @@ def test_incremental_ingest_with_restarts(spark, request, folder):
     assert got == want
     audit = job.audit().drop("batch_id").distinct()
     assert_same_rows(audit, ingest.ingest_audit(spark, tables_dir))
+
+
+def test_run_records_landing_late_are_settled(spark, sf001):
+    from pyspark.sql import functions as F
+    files = _split(tables.table_path(sf001, "price_documents"), 2, sort_by="landed_at")
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    layout = IngestLayout(f"{work}/state")
+    hist = tables.price_history(spark, sf001)
+    no_records = lambda: tables.fetch_runs(spark, sf001).where(F.lit(False))
+    _land(files, landing)
+    early = IncrementalIngest(spark, layout, no_records, initial_history=hist)
+    early.run(landing)
+    assert early.history().count() == hist.count()
+    assert early.pending_runs()
+    late = IncrementalIngest(spark, layout, lambda: tables.fetch_runs(spark, sf001),
+                             initial_history=hist)
+    late.settle()
+    got = sorted((r.bidding_zone, r.period_start, r.period_end,
+                  None if r.price_eur_mwh is None or math.isnan(r.price_eur_mwh) else r.price_eur_mwh)
+                 for r in late.history().collect())
+    want = sorted((h["bidding_zone"], h["period_start"], h["period_end"],
+                   None if h["price_eur_mwh"] is None or math.isnan(h["price_eur_mwh"])
+                   else h["price_eur_mwh"])
+                  for h in bf.merged(sf001, bf.winners(sf001)).values())
+    assert got == want
+    assert not late.pending_runs() - {rid for rid, (_, _, _, ok)
+                                      in bf.publishable(sf001, bf.verdicts(sf001)).items() if not ok}
