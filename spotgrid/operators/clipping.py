@@ -6,8 +6,8 @@ together.  The kept rows are never rewritten: a zone's state holds the list of
 (mean, std) bounds of its passes, and a price is kept while it satisfies every
 one.  One scan per pass computes both the removals of the new bound and the
 statistics of what it keeps, so the loop stops after the first pass that
-removes nothing in any zone.  The small per-zone state is checkpointed to the
-shared checkpoint folder every pass, which also keeps the lineage short.
+removes nothing in any zone.  The small per-zone state is written to a table
+below the shared checkpoint folder every pass, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.operators.profiles import ZONE, priced
-from spotgrid.session import ensure_checkpoint_dir
+from spotgrid.session import materialize, new_work_dir
 
 _BOUND = "array<struct<m:double,s:double>>"
 
@@ -28,15 +28,16 @@ def _kept(bounds_col, k: float):
 def iterative_outlier_clipping(prices: DataFrame, k: float = 3.0) -> DataFrame:
     """Per zone: passes that removed something, prices removed, final mean and std."""
     spark = prices.sparkSession
-    ensure_checkpoint_dir(spark)
+    work = new_work_dir(spark, "clipping")
     values = priced(prices).where(F.col("p").isNotNull()).select(ZONE, "p").persist()
     state = (values.groupBy(ZONE)
              .agg(F.count("p").alias("n"), F.avg("p").alias("mean"),
                   F.stddev_samp("p").alias("std"))
              .select(ZONE, F.lit(0).alias("passes"), F.lit(0).cast("bigint").alias("removed"),
                      "n", "mean", "std", F.array().cast(_BOUND).alias("bounds"),
-                     F.lit(False).alias("done"))
-             .checkpoint())
+                     F.lit(False).alias("done")))
+    state = materialize(state, f"{work}/pass=0")
+    passes = 0
     try:
         while True:
             active = state.where(~F.col("done") & (F.col("n") >= 2) & (F.col("std") > 0))
@@ -69,7 +70,9 @@ def iterative_outlier_clipping(prices: DataFrame, k: float = 3.0) -> DataFrame:
                 F.when(moved, F.array_append(
                     F.col("bounds"), F.struct(F.col("mean").alias("m"), F.col("std").alias("s"))))
                 .otherwise(F.col("bounds")).alias("bounds"),
-                (F.col("done") | stop).alias("done")).checkpoint()
+                (F.col("done") | stop).alias("done"))
+            passes += 1
+            state = materialize(state, f"{work}/pass={passes}")
     finally:
         values.unpersist()
     return state.select(ZONE, "passes", "removed",

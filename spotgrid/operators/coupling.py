@@ -17,27 +17,29 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators import decoupling as dc
 from spotgrid.operators.profiles import START, ZONE, priced
-from spotgrid.session import ensure_checkpoint_dir
+from spotgrid.session import materialize, new_work_dir
 
 
 def coupling_components(prices: DataFrame, links: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """One row per priced zone and start: its component's smallest zone and size."""
     spark = prices.sparkSession
-    ensure_checkpoint_dir(spark)
+    work = new_work_dir(spark, "coupling")
     nodes = priced(prices).where(F.col("p").isNotNull()).select(ZONE, START).distinct()
     pairs = dc.link_pairs(links)
     coupled = (dc.link_spread(prices, pairs)
                .where(F.col("price_diff") <= F.lit(float(tolerance)))
                .select(START, F.col("zone_lo").alias("u"), F.col("zone_hi").alias("v")))
     edges = coupled.unionByName(coupled.select(START, F.col("v").alias("u"), F.col("u").alias("v")))
-    edges = edges.checkpoint()
-    labels = (edges.select(START, F.col("u").alias(ZONE)).distinct()
-              .withColumn("label", F.col(ZONE)).checkpoint())
+    edges = materialize(edges, f"{work}/edges")
+    labels = materialize(edges.select(START, F.col("u").alias(ZONE)).distinct()
+                         .withColumn("label", F.col(ZONE)), f"{work}/round=0")
+    rounds = 0
     while True:
         offers = (edges.join(labels.withColumnRenamed(ZONE, "v"), [START, "v"])
                   .select(START, F.col("u").alias(ZONE), "label"))
-        nxt = (labels.unionByName(offers).groupBy(START, ZONE)
-               .agg(F.min("label").alias("label")).checkpoint())
+        rounds += 1
+        nxt = materialize(labels.unionByName(offers).groupBy(START, ZONE)
+                          .agg(F.min("label").alias("label")), f"{work}/round={rounds}")
         changed = (nxt.join(labels.withColumnRenamed("label", "_old"), [START, ZONE])
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = nxt

@@ -58,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root, unique to one job run."""
     return f"{checkpoint_root(spark)}/spotgrid/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, path: str):
+    """Write ``df`` to ``path`` (Parquet) and return it read back.
+
+    Cuts the lineage with one computation of ``df`` (an RDD checkpoint would
+    compute it twice) and leaves a table that survives the loss of executors.
+    ``path`` should lie below :func:`checkpoint_root`.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
