@@ -218,3 +218,20 @@ def decoupling_episodes(pair: DataFrame, major: float = 10.0, step_minutes: int
                     F.timestamp_add("MINUTE", F.lit(step_minutes), F.col("_last"))
                     .alias("episode_end"),
                     "intervals", "max_diff", "mean_diff"))
+
+
+def link_price_correlation(pair: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per linked pair: starts where both zones are priced and the Pearson
+    correlation of their prices there (null below two such starts or when a
+    side never varies).  Ranks interconnections by how tightly they couple."""
+    both = pair.where(F.col("price_a").isNotNull() & F.col("price_b").isNotNull())
+    # Built from covariance and deviations: a constant side has deviation 0,
+    # and try_divide turns that into a null correlation.
+    stats = both.groupBy(*PAIR_KEYS).agg(
+        F.count(F.lit(1)).alias("shared_intervals"),
+        F.try_divide(F.covar_samp("price_a", "price_b"),
+                     F.stddev_samp("price_a") * F.stddev_samp("price_b")).alias("_r"))
+    r = F.col("_r")
+    return (pairs.join(stats, list(PAIR_KEYS), "left")
+            .select(*PAIR_KEYS, F.coalesce(F.col("shared_intervals"), F.lit(0))
+                    .alias("shared_intervals"), r.alias("price_correlation")))

@@ -206,6 +206,11 @@ def link_decoupling_by_daytype(spark, tables_dir, major=MAJOR):
     return dc.decoupling_by_daytype(rows, major, keys=dc.PAIR_KEYS)
 
 
+def link_price_correlation(spark, tables_dir):
+    pairs, rows = _links(spark, tables_dir)
+    return dc.link_price_correlation(rows, pairs)
+
+
 def link_daily_decoupling(spark, tables_dir, major=MAJOR):
     _, rows = _links(spark, tables_dir)
     return dc.link_daily_decoupling(rows, major)
