@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: naive UTC wall time, adaptive execution
-# (runtime broadcast of small aggregates, skew splitting, partition coalescing).
+# Settings the jobs are tuned for: naive UTC wall time, adaptive execution
+# (runtime broadcast of small aggregates, skew splitting, partition coalescing),
+# dynamic partition overwrite, and a disk-backed state store for streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen documents, aligned pairs) on local disk, not heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
