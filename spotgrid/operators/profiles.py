@@ -188,8 +188,8 @@ def _trend(daily: DataFrame, days: int, *keys: str) -> DataFrame:
     out = ranked.groupBy(*keys).agg(*aggs) if keys else ranked.agg(*aggs)
     return out.withColumn(
         "pct_change",
-        F.try_divide((F.col("last_mean") - F.col("first_mean")) * F.lit(100.0),
-                     F.col("first_mean")))
+        F.try_divide(F.col("last_mean") - F.col("first_mean"), F.col("first_mean"))
+        * F.lit(100.0))
 
 
 def trend_change(prices: DataFrame, zone: str, days: int = 7) -> DataFrame:
