@@ -155,13 +155,13 @@ def apply_documents(spark: SparkSession, history: DataFrame, v: DataFrame, runs:
     (v.where(F.col("verdict").isin(*docs_op.INVALID_VERDICTS))
      .select("doc_seq", "run_id", "bidding_zone", "http_status", "landed_at", "verdict", "xml")
      .dropDuplicates(["doc_seq"])
-     .write.mode("overwrite").parquet(f"{work}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{work}/quarantine"))
     runs = stage_batch(runs.select("run_id"), f"{work}/runs")
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
     batch = stage_batch(revisions.dedup_revisions(slots), f"{work}/staging")
     store.merge(batch)
     (revisions.ingest_audit(docs_op.document_verdicts(v), slots, runs)
-     .write.mode("overwrite").parquet(f"{work}/audit"))
+     .write.mode("errorifexists").parquet(f"{work}/audit"))
     return store
 
 

@@ -8,14 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: naive UTC wall time, adaptive execution
-# (runtime broadcast of small aggregates, skew splitting, partition coalescing),
-# dynamic partition overwrite, and a disk-backed state store for streams.
+# (runtime broadcast of small aggregates, skew splitting, partition coalescing)
+# and a disk-backed state store for streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (seen documents, aligned pairs) on local disk, not heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -69,7 +68,7 @@ def materialize(df, path: str):
 
     Cuts the lineage with one computation of ``df`` (an RDD checkpoint would
     compute it twice) and leaves a table that survives the loss of executors.
-    ``path`` should lie below :func:`checkpoint_root`.
+    ``path`` must be new and should lie below :func:`checkpoint_root`.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,0 +1,93 @@
+"""Append-only partitioned tables: every rewrite is a new version folder.
+
+A table at ``path`` holds committed versions ``path/version=V/`` (V sorts in
+write order), each with whole partitions ``partition_col=value/``.  A reader
+takes, for every partition value, the folder of the latest committed version
+(one that carries Spark's ``_SUCCESS`` marker), found from the directory
+listing, and reads exactly those folders.  Rewriting a partition therefore
+never deletes or modifies a file: a failed write leaves an uncommitted folder
+that readers ignore, and earlier versions stay readable.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_version(prefix: str = "") -> str:
+    """A version label that sorts after every earlier one of the same prefix."""
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """Latest-version reads and new-version writes of a partitioned table.
+
+    With ``partition_col=None`` every version holds the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 partition_col: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_col = partition_col
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(conf)
+
+    def committed_versions(self) -> list[str]:
+        jvm, fs = self._fs()
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        return sorted(s.getPath().getParent().getName().split("=", 1)[1] for s in found)
+
+    def latest_folders(self) -> list[str]:
+        """For each partition value, the folder in its latest committed version."""
+        versions = self.committed_versions()
+        if not versions:
+            return []
+        if self.partition_col is None:
+            return [f"{self.path}/version={versions[-1]}"]
+        jvm, fs = self._fs()
+        latest: dict[str, str] = {}
+        for v in versions:
+            pattern = jvm.org.apache.hadoop.fs.Path(
+                f"{self.path}/version={v}/{self.partition_col}=*")
+            for st in fs.globStatus(pattern) or []:
+                latest[st.getPath().getName()] = f"{self.path}/version={v}/{st.getPath().getName()}"
+        return [latest[k] for k in sorted(latest)]
+
+    def exists(self) -> bool:
+        return bool(self.committed_versions())
+
+    def read(self) -> DataFrame:
+        folders = self.latest_folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        if self.partition_col is None:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        by_version: dict[str, list[str]] = {}
+        for f in folders:
+            by_version.setdefault(f.rsplit("/", 1)[0], []).append(f)
+        # Partition values come from the folder names below each version.
+        parts = [self.spark.read.schema(self.schema).option("basePath", base).parquet(*fs)
+                 for base, fs in sorted(by_version.items())]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def write(self, df: DataFrame, version: str | None = None) -> str:
+        """Write ``df`` (whole partitions) as a new version; returns its label."""
+        version = version or new_version()
+        writer = df.write.mode("errorifexists")
+        if self.partition_col is not None:
+            writer = writer.partitionBy(self.partition_col)
+        writer.parquet(f"{self.path}/version={version}")
+        return version

@@ -18,6 +18,7 @@ from spotgrid.operators import decoupling as dc
 from spotgrid.operators import documents as docs_op
 from spotgrid.sources import tables
 from spotgrid.sources.files import merge_by_key, stream_source
+from spotgrid.sources.versioned import VersionedTable, new_version
 
 
 @dataclass
@@ -43,9 +44,15 @@ def _drain(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _overwrite(path: str):
+def _batch_version(batch_id: int) -> str:
+    return new_version(f"b{batch_id:012d}-")
+
+
+def _replace(table: VersionedTable):
+    """Sink for complete output: each micro-batch writes the whole result as a
+    new version of the result table (nothing is overwritten)."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        table.write(df, _batch_version(batch_id))
     return sink
 
 
@@ -59,8 +66,9 @@ def streaming_hourly_profile(spark: SparkSession, paths: StreamPaths,
            .agg(F.sum("p").alias("_sum"), F.count("p").alias("_n")))
     out = agg.select("bidding_zone", "hour",
                      F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_price"))
-    _drain(out, "complete", _overwrite(paths.result), paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    table = VersionedTable(spark, paths.result, out.schema)
+    _drain(out, "complete", _replace(table), paths.checkpoint)
+    return table.read()
 
 
 def streaming_daily_volatility(spark: SparkSession, paths: StreamPaths,
@@ -68,7 +76,8 @@ def streaming_daily_volatility(spark: SparkSession, paths: StreamPaths,
     """Per-zone daily minimum, maximum and range, kept current.
 
     Update mode: each micro-batch emits only the (zone, date) groups it
-    changed, merged into the result table by key, rewriting only those dates.
+    changed, merged into the result table by key as a new version of only
+    those dates.
     """
     prices = _read(spark, paths.source, tables.PRICE_HISTORY, max_files)
     agg = (prices.select("bidding_zone", date_of("period_start").alias("date"),
@@ -76,13 +85,17 @@ def streaming_daily_volatility(spark: SparkSession, paths: StreamPaths,
            .groupBy("bidding_zone", "date")
            .agg(F.min("p").alias("day_min"), F.max("p").alias("day_max")))
 
+    table = VersionedTable(spark, paths.result,
+                           "bidding_zone string, day_min double, day_max double, "
+                           "day_range double, date date", "date")
+
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("day_range", F.col("day_max") - F.col("day_min"))
-        merge_by_key(df.sparkSession, paths.result, rows, ["bidding_zone", "date"], "date")
+        merge_by_key(df.sparkSession, table, rows, ["bidding_zone", "date"],
+                     _batch_version(batch_id))
 
     _drain(agg, "update", sink, paths.checkpoint)
-    return spark.read.parquet(paths.result).select(
-        "bidding_zone", "date", "day_min", "day_max", "day_range")
+    return table.read().select("bidding_zone", "date", "day_min", "day_max", "day_range")
 
 
 def streaming_spread_tiers(spark: SparkSession, paths: StreamPaths, zone_a: str, zone_b: str,
@@ -101,13 +114,17 @@ def streaming_spread_tiers(spark: SparkSession, paths: StreamPaths, zone_a: str,
              .agg(F.max(F.when(F.col("bidding_zone") == zone_a, p)).alias("price_a"),
                   F.max(F.when(F.col("bidding_zone") == zone_b, p)).alias("price_b")))
 
+    table = VersionedTable(spark, paths.result,
+                           "total_intervals bigint, minor_intervals bigint, "
+                           "major_intervals bigint, minor_pct double, major_pct double")
+
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = (df.where(F.col("price_a").isNotNull() | F.col("price_b").isNotNull())
                 .withColumn("price_diff", F.abs(F.col("price_a") - F.col("price_b"))))
-        dc.spread_tiers(rows, minor, major).write.mode("overwrite").parquet(paths.result)
+        table.write(dc.spread_tiers(rows, minor, major), _batch_version(batch_id))
 
     _drain(pairs, "complete", sink, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return table.read()
 
 
 def streaming_document_audit(spark: SparkSession, paths: StreamPaths,
@@ -123,5 +140,6 @@ def streaming_document_audit(spark: SparkSession, paths: StreamPaths,
            .agg(F.count(F.lit(1)).alias("documents"),
                 F.sum("slot_count").alias("slots"),
                 F.max("landed_at").alias("last_landed")))
-    _drain(agg, "complete", _overwrite(paths.result), paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    table = VersionedTable(spark, paths.result, agg.schema)
+    _drain(agg, "complete", _replace(table), paths.checkpoint)
+    return table.read()

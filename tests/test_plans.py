@@ -55,7 +55,7 @@ def test_pair_filter_reaches_the_scan(spark, sf0001):
            "price_eur_mwh:double>" in scan
 
 
-def test_merge_rewrites_only_touched_dates(spark, tmp_path):
+def test_merge_writes_only_touched_dates_and_deletes_nothing(spark, tmp_path):
     t = dt.datetime
     hist = spark.createDataFrame(
         [("PT", t(2024, 1, d, 0, 0), t(2024, 1, d, 0, 15), float(d)) for d in (5, 6, 7)],
@@ -63,16 +63,24 @@ def test_merge_rewrites_only_touched_dates(spark, tmp_path):
         "price_eur_mwh double")
     store = HistoryStore(spark, str(tmp_path / "h")).initialize(hist)
 
-    def files(day):
-        folder = tmp_path / "h" / f"date={day}"
-        return {f: os.stat(folder / f).st_mtime_ns for f in os.listdir(folder)}
+    def snapshot():
+        out = {}
+        for dirpath, _, names in os.walk(tmp_path / "h"):
+            for n in names:
+                out[os.path.join(dirpath, n)] = os.stat(os.path.join(dirpath, n)).st_mtime_ns
+        return out
 
-    before = {d: files(f"2024-01-0{d}") for d in (5, 6, 7)}
+    before = snapshot()
     batch = spark.createDataFrame([("PT", t(2024, 1, 6, 0, 0), t(2024, 1, 6, 0, 15), 9.0, 1)],
                                   "bidding_zone string, period_start timestamp_ntz, "
                                   "period_end timestamp_ntz, price_eur_mwh double, doc_seq bigint")
     assert store.merge(batch) == 1
-    assert files("2024-01-05") == before[5]
-    assert files("2024-01-07") == before[7]
-    assert files("2024-01-06") != before[6]
-    assert store.history().where(F.col("price_eur_mwh") == 9.0).count() == 1
+    after = snapshot()
+    assert all(after.get(f) == m for f, m in before.items())  # nothing changed or deleted
+    new_dirs = {os.path.basename(os.path.dirname(f)) for f in set(after) - set(before)
+                if f.endswith(".parquet")}
+    assert new_dirs == {"date=2024-01-06"}
+    assert {tuple(r) for r in store.history().collect()} == {
+        ("PT", t(2024, 1, 5, 0, 0), t(2024, 1, 5, 0, 15), 5.0),
+        ("PT", t(2024, 1, 6, 0, 0), t(2024, 1, 6, 0, 15), 9.0),
+        ("PT", t(2024, 1, 7, 0, 0), t(2024, 1, 7, 0, 15), 7.0)}
