@@ -54,6 +54,24 @@ PERIOD_TYPE = (
     "points:array<struct<point_idx:int,position:int,price_eur_mwh:double>>>")
 
 
+# Prefix of a prefixed root element, e.g. "ns" in <ns:Publication_MarketDocument>.
+_ROOT_PREFIX = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--(.|\s)*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.-]*):"
+
+
+def _default_namespace(xml: Column) -> Column:
+    """Rewrite a body whose root prefix is bound to the price namespace so that
+    the namespace is the default one; Spark's XML reader matches element names
+    without prefixes.  Any other body is returned unchanged."""
+    prefix = F.regexp_extract(xml, _ROOT_PREFIX, 4)
+    declared = F.concat(F.lit("xmlns:"), prefix, F.lit('="' + PRICE_NAMESPACE + '"'))
+    bound = (prefix != "") & xml.contains(declared)
+    rewritten = F.replace(
+        F.replace(F.replace(xml, F.concat(F.lit("<"), prefix, F.lit(":")), F.lit("<")),
+                  F.concat(F.lit("</"), prefix, F.lit(":")), F.lit("</")),
+        F.concat(F.lit("xmlns:"), prefix, F.lit("=")), F.lit("xmlns="))
+    return F.when(bound, rewritten).otherwise(xml)
+
+
 def _wall_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mmZ`` as naive UTC wall time; null when not a valid time."""
     t = F.trim(text)
@@ -155,7 +173,7 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     closed = F.rtrim(xml).endswith(F.concat(F.lit("</"), root, F.lit(">"))) | \
         xml.rlike(_ROOT + r"[^<>]*/>\s*$")
     parse = F.when((F.col("http_status") == 200) & xml.isNotNull(),
-                   F.from_xml(xml, XML_SCHEMA, XML_OPTIONS))
+                   F.from_xml(_default_namespace(xml), XML_SCHEMA, XML_OPTIONS))
     staged = _pin(documents, "_doc", parse)
     staged = _pin(staged, "_dec", F.transform(_all_periods(F.col("_doc")), _decode_period))
     malformed = (xml.isNull() | F.col("_doc").isNull()

@@ -100,6 +100,20 @@ def test_last_point_wins_counts_repeats(spark):
     (doc(period("2024-02-30T00:00Z", "2024-03-01T01:00Z")), ("bad_value", None)),
     (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z"), ns="urn:other"), ("no_data", None)),
     (doc(), ("no_data", None)),
+    (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z"))
+     .replace("<Publication_MarketDocument xmlns=", "<p:Publication_MarketDocument xmlns:p=")
+     .replace("</Publication_MarketDocument>", "</p:Publication_MarketDocument>")
+     .replace("<TimeSeries>", "<p:TimeSeries>").replace("</TimeSeries>", "</p:TimeSeries>")
+     .replace("<Period>", "<p:Period>").replace("</Period>", "</p:Period>")
+     .replace("<timeInterval>", "<p:timeInterval>").replace("</timeInterval>", "</p:timeInterval>")
+     .replace("<start>", "<p:start>").replace("</start>", "</p:start>")
+     .replace("<end>", "<p:end>").replace("</end>", "</p:end>")
+     .replace("<resolution>", "<p:resolution>").replace("</resolution>", "</p:resolution>"),
+     ("ok", 4)),
+    (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z"))
+     .replace("<Publication_MarketDocument xmlns=\"" + NS, "<p:Publication_MarketDocument xmlns:p=\"urn:x")
+     .replace("</Publication_MarketDocument>", "</p:Publication_MarketDocument>"),
+     ("no_data", None)),
     (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z"))[:-40], ("malformed", None)),
     (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z")) + "<extra/>", ("malformed", None)),
     ("<html><body>Bad request", ("malformed", None)),
