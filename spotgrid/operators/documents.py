@@ -69,7 +69,9 @@ def _default_namespace(xml: Column) -> Column:
         F.replace(F.replace(xml, F.concat(F.lit("<"), prefix, F.lit(":")), F.lit("<")),
                   F.concat(F.lit("</"), prefix, F.lit(":")), F.lit("</")),
         F.concat(F.lit("xmlns:"), prefix, F.lit("=")), F.lit("xmlns="))
-    return F.when(bound, rewritten).otherwise(xml)
+    # Most bodies declare no prefix at all; a substring test keeps the regular
+    # expressions off them.
+    return F.when(~xml.contains("xmlns:"), xml).when(bound, rewritten).otherwise(xml)
 
 
 def _wall_time(text: Column) -> Column:
