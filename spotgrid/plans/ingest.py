@@ -31,6 +31,12 @@ def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_op.validate_documents(docs_op.spread(tables.price_documents(spark, tables_dir)))
 
 
+def parsed_once(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
+    """Validated documents written once to a fresh folder and read back, for
+    jobs that use the verdicts and the slots of the same documents."""
+    return parsed_table(validated(spark, tables_dir), f"{new_work_dir(spark, purpose)}/parsed")
+
+
 def _distinct_ok_blocks(v: DataFrame) -> DataFrame:
     """Blocks of the distinct 'ok' documents (copies removed by document key)."""
     ok = v.where(F.col("verdict") == docs_op.OK).select(
@@ -93,17 +99,17 @@ def _applicable_slots(spark, tables_dir, v: DataFrame, kinds=None) -> DataFrame:
 
 
 def dedup_revisions(spark, tables_dir):
-    v = validated(spark, tables_dir)
+    v = parsed_once(spark, tables_dir, "dedup-revisions")
     return revisions.dedup_revisions(_applicable_slots(spark, tables_dir, v))
 
 
 def revision_conflicts(spark, tables_dir):
-    v = validated(spark, tables_dir)
+    v = parsed_once(spark, tables_dir, "revision-conflicts")
     return revisions.revision_conflicts(_applicable_slots(spark, tables_dir, v))
 
 
 def upsert_change_log(spark, tables_dir):
-    v = validated(spark, tables_dir)
+    v = parsed_once(spark, tables_dir, "upsert-change-log")
     batch = revisions.dedup_revisions(_applicable_slots(spark, tables_dir, v))
     return revisions.upsert_change_log(tables.price_history(spark, tables_dir), batch)
 
@@ -113,7 +119,7 @@ def revision_impact_daily(spark, tables_dir):
 
 
 def ingest_audit(spark, tables_dir):
-    v = validated(spark, tables_dir)
+    v = parsed_once(spark, tables_dir, "ingest-audit")
     runs = _publishable(spark, tables_dir, v)
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
     return revisions.ingest_audit(docs_op.document_verdicts(v), slots, runs)
