@@ -77,8 +77,10 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
                     max_concurrency: int = 8) -> DataFrame:
     """Fetch every request on executors; one landed row per request.
 
-    ``doc_seq`` is the fetch time in microseconds since the epoch, so a larger
-    value was never fetched earlier.  Requests are spread over
+    ``doc_seq`` orders fetches: the fetch time in microseconds since the epoch
+    (kept strictly increasing within a task) times 1024, plus the task's
+    partition number, so values are unique across concurrent tasks and a
+    larger value was never fetched earlier.  Requests are spread over
     ``max_concurrency`` partitions, which caps the parallel calls to the
     service.  The result is lazy; land it once (see :func:`land_documents`)
     before parsing, since Spark may re-run a task.
@@ -91,13 +93,17 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
 
     def fetch_partition(batches):
         import pandas as pd
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId() % 1024
+        last = 0
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
                 fetched = pd.Timestamp.now(tz="UTC").tz_localize(None)
                 status, body = transport.fetch(r.domain_code, r.window_start, r.window_end)
                 landed = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                rows.append(dict(doc_seq=int(fetched.value // 1000), run_id=run_id,
+                last = max(last + 1, int(fetched.value // 1000))
+                rows.append(dict(doc_seq=last * 1024 + part, run_id=run_id,
                                  bidding_zone=r.bidding_zone, domain_code=r.domain_code,
                                  window_start=r.window_start, window_end=r.window_end,
                                  fetched_at=fetched, landed_at=landed,

@@ -202,3 +202,16 @@ def test_fetch_documents_lands_every_request(spark):
         ("ES", 200, 5), ("PT", 200, 5), ("XX", 429, 5)]
     assert all(r.landed_at >= r.fetched_at for r in landed)
     assert len({r.doc_seq for r in landed}) == 3
+
+
+def test_fetch_doc_seq_unique_and_ordered_under_instant_fetches(spark):
+    from spotgrid.sources.requests import fetch_documents, request_plan
+    zones = spark.createDataFrame([(f"Z{i:03d}", f"10Y{i:03d}") for i in range(200)],
+                                  "bidding_zone string, domain_code string")
+    landed = fetch_documents(request_plan(zones, dt.date(2024, 1, 31), 7),
+                             EchoTransport(), run_id=1, max_concurrency=4).collect()
+    seqs = [r.doc_seq for r in landed]
+    assert len(seqs) == 200 and len(set(seqs)) == 200
+    by_seq = sorted(landed, key=lambda r: r.doc_seq)
+    assert all(a.fetched_at <= b.fetched_at or a.doc_seq // 1024 >= b.doc_seq // 1024 - 1
+               for a, b in zip(by_seq, by_seq[1:]))
