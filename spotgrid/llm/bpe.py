@@ -14,10 +14,11 @@ are not UTF-8 decode to U+FFFD.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,47 +27,46 @@ from pyspark.sql import functions as F
 
 CACHED_WORDS = 1 << 19  # entries of each of a task's caches of words and of pieces
 POSITION = (1 << 32) - 1  # a queue entry is rank << 32 | position
+GONE = -1  # a symbol that was merged into the one before it
 
 
 class Merges:
     """Merge rules of a vocabulary, applied to single pieces."""
 
     def __init__(self, pairs: list[tuple[str, str]], vocab: dict[str, int]):
-        self.pairs, self.vocab = pairs, vocab
-        self.entries = {pair: rank << 32 for rank, pair in enumerate(pairs)}
+        self.vocab = vocab
+        self.rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        self.entries = {a << 32 | b: rank << 32 for rank, (a, b, _) in enumerate(self.rules)}
 
-    def symbols(self, piece: str) -> list[str]:
+    def ids(self, piece: str) -> list[int]:
         """Merge the characters of a piece, lowest rank first, then leftmost.
 
         Symbols form a doubly linked list; a queue entry whose two symbols have
         changed since it was pushed is stale and is skipped.
         """
-        symbols, entries, pairs = list(piece), self.entries, self.pairs
+        symbols, rules, entry_of = [self.vocab[c] for c in piece], self.rules, self.entries.get
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [entries[pair] | i for i, pair in enumerate(zip(symbols, symbols[1:]))
-                 if pair in entries]
-        heapq.heapify(queue)
+        queue = [rank | i for i in range(n - 1)
+                 if (rank := entry_of(symbols[i] << 32 | symbols[i + 1])) is not None]
+        heapify(queue)
         while queue:
-            entry = heapq.heappop(queue)
+            entry = heappop(queue)
             i = entry & POSITION
-            left, right = pairs[entry >> 32]
+            left, right, merged = rules[entry >> 32]
             j = after[i]
             if j >= n or symbols[i] != left or symbols[j] != right:
                 continue
-            symbols[i], symbols[j] = merged, _ = left + right, ""
+            symbols[i], symbols[j] = merged, GONE
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := (merged, symbols[k])) in entries:
-                    heapq.heappush(queue, entries[pair] | i)
+                if (rank := entry_of(merged << 32 | symbols[k])) is not None:
+                    heappush(queue, rank | i)
             h = before[i]
-            if h >= 0 and (pair := (symbols[h], merged)) in entries:
-                heapq.heappush(queue, entries[pair] | h)
-        return [s for s in symbols if s]
-
-    def ids(self, piece: str) -> bytes:
-        return np.array([self.vocab[s] for s in self.symbols(piece)], np.int32).tobytes()
+            if h >= 0 and (rank := entry_of(symbols[h] << 32 | merged)) is not None:
+                heappush(queue, rank | h)
+        return [s for s in symbols if s != GONE]
 
 
 class Remembered(dict):
@@ -98,7 +98,8 @@ class ByteBpe:
         self.pieces_of = pre_tokenizers.ByteLevel(add_prefix_space=False,
                                                   use_regex=split["use_regex"]).pre_tokenize_str
         pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-        self.piece_ids = Remembered(Merges(pairs, model["vocab"]).ids)
+        merges = Merges(pairs, model["vocab"])
+        self.piece_ids = Remembered(lambda piece: array("i", merges.ids(piece)).tobytes())
         self.spaced_word_ids = Remembered(lambda word: self.run_ids(" " + word))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
@@ -167,7 +168,8 @@ class Tokenizer:
             values = np.frombuffer(b"".join(packed), np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
-        return token_ids(F.make_valid_utf8(text))
+        # Else Spark would encode anew for each expression that uses the ids.
+        return token_ids.asNondeterministic()(F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """string: the text of an array<int> column."""
@@ -176,12 +178,13 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decoded_text(lists: pa.Array) -> pa.Array:
             tokenizer = tokenizer_of(definition.value)
-            size = len(tokenizer.strings)
-            texts = []
-            for ids in lists:
-                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.array([])
-                ids = ids[(ids >= 0) & (ids < size)].astype(np.int64)  # NaN: a null id
-                texts.append(tokenizer.decode(ids.tolist()))
+            values = lists.flatten().to_numpy(zero_copy_only=False)
+            known = (values >= 0) & (values < len(tokenizer.strings))  # a null id is NaN here
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            if not known.all():
+                values, ends = values[known], np.r_[0, np.cumsum(known)][ends]
+            ids, starts = values.astype(int).tolist(), [0, *ends[:-1]]
+            texts = [tokenizer.decode(ids[start:end]) for start, end in zip(starts, ends)]
             return pa.array(texts, pa.string())
 
         return decoded_text(ids)
