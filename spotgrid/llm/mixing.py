@@ -115,10 +115,11 @@ def mixture(sized: DataFrame, weights: Column, share: float = 1.5, most: float =
         session.new_work_dir(sized.sparkSession, "mixing-targets"))
     edge = boundaries(sized, aims.where("source_size > 0"))
     singles = singly_taken(sized, edge).withColumnRenamed("source", "edge_source")
-    return (aims.join(singles, F.col("source").eqNullSafe(F.col("edge_source")), "left")
-            .select("source", "source_size", "target", "whole",
-                    F.coalesce("low", F.lit(0)).alias("below"),
-                    F.coalesce("singles", F.array().cast("array<bigint>")).alias("singles")))
+    plan = aims.join(singles, F.col("source").eqNullSafe(F.col("edge_source")), "left").select(
+        "source", "source_size", "target", "whole", F.coalesce("low", F.lit(0)).alias("below"),
+        F.coalesce("singles", F.array().cast("array<bigint>")).alias("singles"))
+    # As a stored table its size is known, so a join with it need not shuffle the documents by source.
+    return session.materialize(plan, session.new_work_dir(sized.sparkSession, "mixture"))
 
 
 def copies(hash_: Column) -> Column:
@@ -137,9 +138,8 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, weights: Column, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The documents as the mixture takes them: left out, once, or repeated."""
-    plan = session.materialize(mixture(sized_documents(docs), weights, share, most),
-                               session.new_work_dir(docs.sparkSession, "mixture"))
-    plan = plan.select(F.col("source").alias("mix_source"), "whole", "below", "singles")
+    plan = mixture(sized_documents(docs), weights, share, most).select(
+        F.col("source").alias("mix_source"), "whole", "below", "singles")
     taken = docs.select(F.struct("*").alias("row"), F.col("source").alias("of_source"),
                         document_hash(docs.doc_id, docs.text).alias("hash"))
     return (taken.join(plan, F.col("of_source").eqNullSafe(F.col("mix_source")))
