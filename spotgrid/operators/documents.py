@@ -33,6 +33,7 @@ XML_SCHEMA = (
     "timeInterval: struct<start: string, end: string>, resolution: string, "
     "Point: array<struct<position: string, `price.amount`: string>>>>>>, "
     "_xmlns string, _corrupt_record string")
+BYTE_ORDER_MARK = "\ufeff"
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Verdicts, in the order they are checked.
@@ -45,8 +46,11 @@ _RESOLUTION = r"^PT([0-9]+)M$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _NAN = r"^(?i)[+-]?nan$"
-# Name of the root element, after an optional declaration and comments.
-_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--(.|\s)*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+# What may stand before the root element or after it, beside white space.
+_ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>"
+# Name of the root element, with its prefix, in a body without asides.
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*"
+_ROOT = r"^[\s\x{FEFF}]*(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>\s*)?<((?:(" + _NAME + r"):)?" + _NAME + ")"
 
 PERIOD_TYPE = (
     "struct<series_idx:int,period_idx:int,block_start:timestamp_ntz,"
@@ -54,26 +58,38 @@ PERIOD_TYPE = (
     "points:array<struct<point_idx:int,position:int,price_eur_mwh:double>>>")
 
 
-# Prefix of a prefixed root element, e.g. "ns" in <ns:Publication_MarketDocument>.
-_ROOT_PREFIX = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--(.|\s)*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.-]*):"
+def _without_asides(xml: Column) -> Column:
+    """The body without comments, its XML declaration and other instructions."""
+    return F.regexp_replace(xml, _ASIDES, "")
 
 
 def _default_namespace(xml: Column) -> Column:
     """Rewrite a body whose root prefix is bound to the price namespace so that
     the namespace is the default one; Spark's XML reader matches element names
     without prefixes.  Any other body is returned unchanged."""
-    prefix = F.regexp_extract(xml, _ROOT_PREFIX, 4)
-    declared = F.concat(F.lit("xmlns:"), prefix, F.lit('="' + PRICE_NAMESPACE + '"'))
-    bound = (prefix != "") & xml.contains(declared)
+    prefix = F.regexp_extract(_without_asides(xml), _ROOT, 2)
+    declaration = F.concat(F.lit("xmlns:"), prefix, F.lit(r"(\s*=\s*[\"']" + PRICE_NAMESPACE + r"[\"'])"))
+    bound = (prefix != "") & F.regexp_like(xml, declaration)
     rewritten = F.replace(
-        F.replace(F.replace(xml, F.concat(F.lit("<"), prefix, F.lit(":")), F.lit("<")),
-                  F.concat(F.lit("</"), prefix, F.lit(":")), F.lit("</")),
-        F.concat(F.lit("xmlns:"), prefix, F.lit("=")), F.lit("xmlns="))
+        F.replace(F.regexp_replace(xml, declaration, F.lit("xmlns$1")),
+                  F.concat(F.lit("<"), prefix, F.lit(":")), F.lit("<")),
+        F.concat(F.lit("</"), prefix, F.lit(":")), F.lit("</"))
     # Most bodies declare no prefix at all; a substring test keeps the regular
     # expressions off them.
     return F.when(~xml.contains("xmlns:"), xml).when(bound, rewritten).otherwise(xml)
 
 
+def _ends_with_root(xml: Column) -> Column:
+    """Whether only white space, comments and instructions follow the root element.
+
+    Spark's XML reader stops at the root's end tag, so what follows is checked here.
+    """
+    body = _without_asides(xml)
+    root = F.regexp_extract(body, _ROOT, 1)
+    closing = F.regexp_extract(F.substring(F.rtrim(body, F.lit(" \t\r\n")), -200, 200), r"</([^<>\s]+)\s*>$", 1)
+    return (root != "") & ((closing == root) | body.rlike(_ROOT + r"[^<>]*/>\s*$"))
+
+
 def _wall_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mmZ`` as naive UTC wall time; null when not a valid time."""
     t = F.trim(text)
@@ -169,18 +185,13 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     Period decoded once.
     """
     xml = F.col("xml")
-    root = F.regexp_extract(xml, _ROOT, 4)
-    # Nothing may follow the root element: it ends the body, or the body is a
-    # single self-closed root.
-    closed = F.rtrim(xml).endswith(F.concat(F.lit("</"), root, F.lit(">"))) | \
-        xml.rlike(_ROOT + r"[^<>]*/>\s*$")
     parse = F.when((F.col("http_status") == 200) & xml.isNotNull(),
-                   F.from_xml(_default_namespace(xml), XML_SCHEMA, XML_OPTIONS))
+                   F.from_xml(F.ltrim(_default_namespace(xml), F.lit(BYTE_ORDER_MARK)), XML_SCHEMA, XML_OPTIONS))
     staged = _pin(documents, "_doc", parse)
     staged = _pin(staged, "_dec", F.transform(_all_periods(F.col("_doc")), _decode_period))
     malformed = (xml.isNull() | F.col("_doc").isNull()
                  | F.col("_doc._corrupt_record").isNotNull()
-                 | ~F.coalesce(closed, F.lit(False)))
+                 | ~_ends_with_root(xml))
     no_data = (F.coalesce(F.col("_doc._xmlns"), F.lit("")) != PRICE_NAMESPACE) | \
         (F.size("_dec") == 0)
     verdict = (F.when(F.col("http_status") != 200, F.lit(ERROR_STATUS))

@@ -77,28 +77,30 @@ def hourly_profile_wide(prices: DataFrame, zone_a: str, zone_b: str) -> DataFram
                  F.avg(F.when(F.col(ZONE) == zone_b, F.col("p"))).alias(zone_b)))
 
 
-def _extremes(profile: DataFrame, *keys: str) -> DataFrame:
-    """Cheapest and dearest hour by mean; the earlier hour wins a tie."""
-    means = profile.where(F.col("mean_price").isNotNull())
-    cheap = F.struct(F.col("mean_price"), F.col("hour"))
-    dear = F.struct(-F.col("mean_price"), F.col("hour"))
-    aggs = [F.min_by("hour", cheap).alias("cheapest_hour"),
-            F.min("mean_price").alias("cheapest_mean"),
-            F.min_by("hour", dear).alias("dearest_hour"),
-            F.max("mean_price").alias("dearest_mean")]
-    if keys:
-        return means.groupBy(*keys).agg(*aggs)
-    return means.agg(*aggs)
+def _extremes(prices: DataFrame, *keys: str) -> DataFrame:
+    """Cheapest and dearest hour by mean; the earlier hour wins a tie.
+
+    Hours are ranked by means in decimal arithmetic: sums of doubles differ in their
+    last digits, which would break a tie at random.
+    """
+    means = (priced(prices, "hour").groupBy(*keys, "hour")
+             .agg(F.avg("p").alias("mean_price"), exact_mean("p").alias("exact"))
+             .where(F.col("mean_price").isNotNull()))
+    cheap = F.struct(F.col("exact"), F.col("hour"))
+    dear = F.struct(-F.col("exact"), F.col("hour"))
+    return means.groupBy(*keys).agg(
+        F.min_by("hour", cheap).alias("cheapest_hour"), F.min_by("mean_price", cheap).alias("cheapest_mean"),
+        F.min_by("hour", dear).alias("dearest_hour"), F.min_by("mean_price", dear).alias("dearest_mean"))
 
 
 def extreme_hours(prices: DataFrame, zone: str) -> DataFrame:
     """One row: the zone's cheapest and dearest hour of day with their means."""
-    return _extremes(hourly_profile(prices.where(F.col(ZONE) == zone)))
+    return _extremes(prices.where(F.col(ZONE) == zone))
 
 
 def extreme_hours_all_zones(prices: DataFrame) -> DataFrame:
     """Cheapest and dearest hour of day for every zone with a mean."""
-    return _extremes(hourly_profile(prices), ZONE)
+    return _extremes(prices, ZONE)
 
 
 def daytype_stats(prices: DataFrame) -> DataFrame:

@@ -83,6 +83,11 @@ class VersionedTable:
             out = out.unionByName(part)
         return out
 
+    def first(self) -> DataFrame:
+        """The rows of the first committed version."""
+        base = f"{self.path}/version={self.committed_versions()[0]}"
+        return self.spark.read.schema(self.schema).option("basePath", base).parquet(base)
+
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Write ``df`` (whole partitions) as a new version; returns its label."""
         version = version or new_version()

@@ -74,7 +74,25 @@ def test_last_point_wins_counts_repeats(spark):
     assert len(got) == 5
 
 
+HOUR = doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z"))
+PREFIXED = HOUR.replace("<?", "<!").replace("</", "</p:").replace("<T", "<p:T").replace("<P", "<p:P").replace(
+    "<t", "<p:t").replace("<s", "<p:s").replace("<e", "<p:e").replace("<r", "<p:r").replace("<!", "<?")
+
+
 @pytest.mark.parametrize("body,expected", [
+    (HOUR + "\n", ("ok", 4)),
+    (HOUR + "\n<!-- end of file -->\n", ("ok", 4)),
+    (HOUR + "\n<?checked yes?>", ("ok", 4)),
+    (HOUR[:-1] + " >", ("ok", 4)),
+    ("\ufeff" + HOUR, ("ok", 4)),
+    (HOUR.replace("\n", "\n<!DOCTYPE Publication_MarketDocument>\n"), ("ok", 4)),
+    (HOUR.replace("\n", "\n<!--" + "long comment " * 8000 + "-->\n"), ("ok", 4)),
+    (HOUR.replace("\n", "\n" + "<!-- a -->\n" * 5000), ("ok", 4)),
+    (PREFIXED.replace("xmlns=", "xmlns:p="), ("ok", 4)),
+    (PREFIXED.replace(f'xmlns="{NS}"', f"xmlns:p = '{NS}'"), ("ok", 4)),
+    (HOUR + "<extra/>", ("malformed", None)),
+    (HOUR + "trailing text", ("malformed", None)),
+    (HOUR + "<!-- never closed", ("malformed", None)),
     (doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z")), ("ok", 4)),
     (doc(period("2024-01-05T00:00Z", "2024-01-05T00:50Z")), ("ok", 3)),
     (doc(period("2024-01-05T01:00Z", "2024-01-05T01:00Z")), ("ok", 0)),

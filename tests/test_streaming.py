@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import shutil
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spotgrid.operators import decoupling as dc
 from spotgrid.operators import profiles as pf
@@ -18,6 +21,7 @@ from spotgrid.streaming import analytics
 from spotgrid.streaming.ingest import IncrementalIngest, IngestLayout
 from tests import brute_force as bf
 from tests.compare import assert_same_rows
+from tests.test_document_edges import doc, period
 
 
 def _split(table_path: str, parts: int, sort_by: str | None = None, shuffle: bool = False):
@@ -144,7 +148,7 @@ def test_run_records_landing_late_are_settled(spark, sf001):
     early = IncrementalIngest(spark, layout, no_records, initial_history=hist)
     early.run(landing)
     assert early.history().count() == hist.count()
-    assert early.pending_runs()
+    assert not early.pending_runs().isEmpty()
     late = IncrementalIngest(spark, layout, lambda: tables.fetch_runs(spark, sf001),
                              initial_history=hist)
     late.settle()
@@ -156,5 +160,65 @@ def test_run_records_landing_late_are_settled(spark, sf001):
                    else h["price_eur_mwh"])
                   for h in bf.merged(sf001, bf.winners(sf001)).values())
     assert got == want
-    assert not late.pending_runs() - {rid for rid, (_, _, _, ok)
+    assert not {r.run_id for r in late.pending_runs().collect()} - {rid for rid, (_, _, _, ok)
                                       in bf.publishable(sf001, bf.verdicts(sf001)).items() if not ok}
+
+
+def _ingest_case(spark, bodies_by_file):
+    """Land one file per list of (doc_seq, run_id, body); returns landing, state folder and expected prices."""
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    for k, rows in enumerate(bodies_by_file):
+        at = dt.datetime(2024, 1, 1, 0, k)
+        rows = [(seq, run, "PT", "10YPT", "x", "y", at, at, 200, body) for seq, run, body in rows]
+        spark.createDataFrame(rows, tables.PRICE_DOCUMENTS).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        time.sleep(0.05)  # keep the landing order in the files' times
+    return f"{work}/landing", IngestLayout(f"{work}/state")
+
+
+def _hour(price):
+    return doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z", "PT60M", [(1, price)]))
+
+
+def _runs(spark, statuses):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(run, "daily", at.date(), 7, 1, at, at, status) for run, status in statuses.items()]
+    return lambda: spark.createDataFrame(rows, tables.FETCH_RUNS)
+
+
+def _prices(job):
+    return [r.price_eur_mwh for r in job.history().collect()]
+
+
+@pytest.mark.parametrize("stop_after", [4, 6, 8, 10])
+def test_a_stop_between_writes_loses_nothing(spark, monkeypatch, stop_after):
+    landing, layout = _ingest_case(spark, [[(1, 1, _hour("10.0"))], [(2, 1, _hour("20.0"))]])
+    runs, writes, write = _runs(spark, {1: "completed"}), [], DataFrameWriter.parquet
+    job = IncrementalIngest(spark, layout, runs)
+
+    def stopping(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        writes.append(path)
+        if len(writes) == stop_after:
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        job.run(landing, max_files=1)
+    IncrementalIngest(spark, layout, runs).run(landing, max_files=1)
+    assert _prices(job) == [20.0], f"stopped after {writes[-1]}"
+
+
+def test_late_status_invalid_document_and_empty_run(spark):
+    empty = doc(period("2024-01-05T01:00Z", "2024-01-05T01:00Z"))
+    landing, layout = _ingest_case(spark, [[(1, 1, empty)], [(2, 2, _hour("10.0")), (3, 3, _hour("30.0"))]])
+    IncrementalIngest(spark, layout, _runs(spark, {1: "completed", 2: None, 3: None})).run(landing)
+    job = IncrementalIngest(spark, layout, _runs(spark, {1: "completed", 2: "completed", 3: "completed"}))
+    assert _prices(job) == []
+    job.settle()
+    assert _prices(job) == [30.0]
+    for run, left in ((3, [10.0]), (2, [])):
+        late = spark.createDataFrame([(10 + run, run, "PT", "10YPT", "x", "y", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2),
+                                       200, "<broken")], tables.PRICE_DOCUMENTS)
+        late.write.mode("append").parquet(landing)
+        job.run(landing)
+        assert _prices(job) == left
