@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, profiles as pf, quantiles
+from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, profiles as pf, quantiles, quarters
 from spotgrid.sources import tables
 
 ZONE_A, ZONE_B = "LUMA", "ORSA"
@@ -264,3 +264,13 @@ def analysis_report(spark, tables_dir, zone_a=ZONE_A, zone_b=ZONE_B):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarter_hour_history(spark, tables_dir):
+    """Every stored price on the quarter-hour grid, hourly prices repeated."""
+    return quarters.quarter_hour_history(tables.price_history(spark, tables_dir))
+
+
+def link_congestion_value(spark, tables_dir):
+    """What each link's full capacity would have earned on the price gap, by month."""
+    return quarters.link_congestion_value(tables.price_history(spark, tables_dir), tables.zone_links(spark, tables_dir))
