@@ -44,10 +44,23 @@ def _distinct_ok_blocks(v: DataFrame) -> DataFrame:
     return docs_op.blocks(ok)
 
 
-def document_validation(spark, tables_dir):
-    """Verdict and slot count of every distinct landed document."""
-    v = docs_op.document_verdicts(validated(spark, tables_dir))
-    return v.select("doc_seq", "run_id", "bidding_zone", "verdict", "slot_count")
+def quarantine(v: DataFrame, path: str) -> None:
+    """Write the distinct invalid documents with their verdict and body."""
+    (v.where(F.col("verdict").isin(*docs_op.INVALID_VERDICTS))
+     .select("doc_seq", "run_id", "bidding_zone", "http_status", "landed_at", "verdict", "xml")
+     .dropDuplicates(["doc_seq"])
+     .write.mode("errorifexists").parquet(path))
+
+
+def document_validation(spark, tables_dir, work: str | None = None):
+    """Verdict and slot count of every distinct landed document.
+
+    Invalid documents go to ``quarantine/`` below the new folder ``work``.
+    """
+    work = work or new_work_dir(spark, "validation")
+    v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
+    quarantine(v, f"{work}/quarantine")
+    return docs_op.document_verdicts(v).select("doc_seq", "run_id", "bidding_zone", "verdict", "slot_count")
 
 
 def parse_points(spark, tables_dir):
@@ -149,35 +162,38 @@ def parsed_table(v: DataFrame, path: str) -> DataFrame:
     return stage_batch(v.withColumn("xml", body), path)
 
 
-def apply_documents(spark: SparkSession, history: DataFrame, v: DataFrame, runs: DataFrame,
-                    work: str) -> HistoryStore:
-    """Merge the winning revisions of ``runs``' documents into a new store.
+def apply_documents(store: HistoryStore, v: DataFrame, runs: DataFrame, work: str) -> DataFrame:
+    """Merge the winning revisions of ``runs``' documents into ``store``; return its history.
 
     ``v`` holds validated documents (best a :func:`parsed_table`).  Writes
-    ``history/`` (the store), ``quarantine/`` (invalid documents with their
-    verdict and body), ``staging/`` (the batch) and ``audit/`` below ``work``.
+    ``quarantine/`` (invalid documents with their verdict and body), ``staging/`` (the
+    batch) and ``audit/`` below ``work``.
     """
-    store = HistoryStore(spark, f"{work}/history").initialize(history)
-    (v.where(F.col("verdict").isin(*docs_op.INVALID_VERDICTS))
-     .select("doc_seq", "run_id", "bidding_zone", "http_status", "landed_at", "verdict", "xml")
-     .dropDuplicates(["doc_seq"])
-     .write.mode("errorifexists").parquet(f"{work}/quarantine"))
+    quarantine(v, f"{work}/quarantine")
     runs = stage_batch(runs.select("run_id"), f"{work}/runs")
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
     batch = stage_batch(revisions.dedup_revisions(slots), f"{work}/staging")
     store.merge(batch)
     (revisions.ingest_audit(docs_op.document_verdicts(v), slots, runs)
      .write.mode("errorifexists").parquet(f"{work}/audit"))
-    return store
+    return store.history()
+
+
+def _store(spark, tables_dir, path: str) -> HistoryStore:
+    return HistoryStore(spark, path, tables.price_history(spark, tables_dir))
 
 
-def backfill_ingest(spark, tables_dir):
-    """Apply every publishable backfill run to the stored history; return it all."""
-    work = new_work_dir(spark, "backfill")
+def backfill_ingest(spark, tables_dir, store_path: str | None = None, work: str | None = None):
+    """Apply every publishable backfill run to the stored history; return it all.
+
+    ``store_path`` names the store to continue, by default a new one.  A repeated call
+    on the same store changes no row.  ``work`` is a new folder for the quarantine,
+    the staged batch and the audit.
+    """
+    work = work or new_work_dir(spark, "backfill")
     v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
     runs = _publishable(spark, tables_dir, v, kinds=["backfill"])
-    store = apply_documents(spark, tables.price_history(spark, tables_dir), v, runs, work)
-    return store.history()
+    return apply_documents(_store(spark, tables_dir, store_path or f"{work}/history"), v, runs, work)
 
 
 def upsert_prices(spark, tables_dir, run_id=None):
@@ -189,8 +205,7 @@ def upsert_prices(spark, tables_dir, run_id=None):
         first = runs.agg(F.min("run_id")).first()[0]
         run_id = -1 if first is None else first
     chosen = runs.where(F.col("run_id") == F.lit(run_id))
-    store = apply_documents(spark, tables.price_history(spark, tables_dir), v, chosen, work)
-    return store.history()
+    return apply_documents(_store(spark, tables_dir, f"{work}/history"), v, chosen, work)
 
 
 AS_OF = dt.datetime(2026, 10, 28, 0, 0, 0)
@@ -205,9 +220,8 @@ def history_as_of(spark, tables_dir, as_of: dt.datetime = AS_OF):
     fetched = (tables.price_documents(spark, tables_dir).groupBy("run_id")
                .agg(F.max("fetched_at").alias("_last")).where(F.col("_last") <= cutoff))
     runs = _publishable(spark, tables_dir, v).join(fetched.select("run_id"), "run_id", "left_semi")
-    store = apply_documents(spark, tables.price_history(spark, tables_dir),
-                            v.where(F.col("fetched_at") <= cutoff), runs, work)
-    return store.history()
+    return apply_documents(_store(spark, tables_dir, f"{work}/history"),
+                           v.where(F.col("fetched_at") <= cutoff), runs, work)
 
 
 RUN_DATE = dt.date(2026, 10, 29)

@@ -7,6 +7,9 @@ takes, for every partition value, the folder of the latest committed version
 listing, and reads exactly those folders.  Rewriting a partition therefore
 never deletes or modifies a file: a failed write leaves an uncommitted folder
 that readers ignore, and earlier versions stay readable.
+
+Once a reader would need more than ``MOST_VERSIONS`` versions, a write also
+copies the current partitions into one *full* version, and readers start there.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+MOST_VERSIONS = 16
+FULL = "-full"
+
+
 def new_version(prefix: str = "") -> str:
     """A version label that sorts after every earlier one of the same prefix."""
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -50,6 +57,8 @@ class VersionedTable:
     def latest_folders(self) -> list[str]:
         """For each partition value, the folder in its latest committed version."""
         versions = self.committed_versions()
+        full = [k for k, v in enumerate(versions) if v.endswith(FULL)]
+        versions = versions[full[-1]:] if full else versions
         if not versions:
             return []
         if self.partition_col is None:
@@ -63,8 +72,9 @@ class VersionedTable:
                 latest[st.getPath().getName()] = f"{self.path}/version={v}/{st.getPath().getName()}"
         return [latest[k] for k in sorted(latest)]
 
-    def exists(self) -> bool:
-        return bool(self.committed_versions())
+    def partition_values(self) -> list[str]:
+        """The partitions ever written, as their folder names state them."""
+        return [f.rsplit("=", 1)[1] for f in self.latest_folders()]
 
     def read(self) -> DataFrame:
         folders = self.latest_folders()
@@ -83,16 +93,20 @@ class VersionedTable:
             out = out.unionByName(part)
         return out
 
-    def first(self) -> DataFrame:
-        """The rows of the first committed version."""
-        base = f"{self.path}/version={self.committed_versions()[0]}"
-        return self.spark.read.schema(self.schema).option("basePath", base).parquet(base)
-
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Write ``df`` (whole partitions) as a new version; returns its label."""
         version = version or new_version()
+        self._write(df, version)
+        if self.partition_col is not None:
+            in_use = {f.rsplit("/", 1)[0] for f in self.latest_folders()}
+            if len(in_use) > MOST_VERSIONS:
+                # Sorts after every version it holds and before the next one.
+                latest = self.committed_versions()[-1]
+                self._write(self.read().hint("rebalance", self.partition_col), latest + FULL)
+        return version
+
+    def _write(self, df: DataFrame, version: str) -> None:
         writer = df.write.mode("errorifexists")
         if self.partition_col is not None:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(f"{self.path}/version={version}")
-        return version

@@ -173,7 +173,7 @@ def test_store_merge_keeps_end_replaces_price_and_is_idempotent(spark, tmp_path)
         ("PT", T(2024, 1, 5, 0, 45), T(2024, 1, 5, 1, 0), 40.0, 3)],
         "bidding_zone string, period_start timestamp_ntz, period_end timestamp_ntz, "
         "price_eur_mwh double, doc_seq bigint")
-    store = HistoryStore(spark, str(tmp_path / "h")).initialize(hist)
+    store = HistoryStore(spark, str(tmp_path / "h"), hist)
     assert store.merge(batch) == 1
     want = {("PT", T(2024, 1, 5, 0, 0), T(2024, 1, 5, 0, 15), 11.0),
             ("PT", T(2024, 1, 5, 0, 15), T(2024, 1, 5, 0, 30), None),

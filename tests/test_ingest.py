@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
+from spotgrid.operators.documents import INVALID_VERDICTS
 from spotgrid.plans import ingest
+from spotgrid.sources.store import HistoryStore
+from spotgrid.sources.versioned import MOST_VERSIONS
 from tests import brute_force as bf
 
 FOLDERS = ["sf001", "odd"]
@@ -101,3 +105,29 @@ def test_upsert_prices_first_run(spark, case):
     got = _history_rows(ingest.upsert_prices(spark, tables_dir))
     want = _expected(bf.merged(tables_dir, bf.winners(tables_dir, run_ids={first})))
     assert got == want
+
+
+def test_repeated_backfill_changes_nothing(spark, sf0001, tmp_path):
+    store, once, again = (str(tmp_path / name) for name in ("store", "once", "again"))
+    first = _history_rows(ingest.backfill_ingest(spark, sf0001, store, once))
+    assert _history_rows(ingest.backfill_ingest(spark, sf0001, store, again)) == first
+    ver = bf.verdicts(sf0001)
+    invalid = {seq: v for seq, (_, v, _) in ver.items() if v in INVALID_VERDICTS}
+    held = {r.doc_seq: r.verdict for r in spark.read.parquet(f"{once}/quarantine").collect()}
+    assert held == invalid
+    pub = bf.publishable(sf0001, ver)
+    applied = {r.run_id for r in spark.read.parquet(f"{once}/runs").collect()}
+    audit = spark.read.parquet(f"{once}/audit").collect()
+    assert applied == {r.run_id for r in audit} and all(pub[r][3] for r in applied)
+    assert all(r.rows_parsed == r.rows_saved + r.duplicates_removed for r in audit)
+
+
+def test_many_merges_are_read_through_few_versions(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "store"))
+    schema = "bidding_zone string, period_start timestamp_ntz, period_end timestamp_ntz, price_eur_mwh double, doc_seq long"
+    starts = [dt.datetime(2024, 1, 1) + dt.timedelta(days=k) for k in range(40)]
+    for k, start in enumerate(starts):
+        store.merge(spark.createDataFrame([("PT", start, start + dt.timedelta(hours=1), float(k), k)], schema))
+    assert len({f.rsplit("/", 1)[0] for f in store.table.latest_folders()}) <= MOST_VERSIONS
+    assert sorted((r.period_start, r.price_eur_mwh) for r in store.history().collect()) == [
+        (start, float(k)) for k, start in enumerate(starts)]

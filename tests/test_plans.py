@@ -61,7 +61,7 @@ def test_merge_writes_only_touched_dates_and_deletes_nothing(spark, tmp_path):
         [("PT", t(2024, 1, d, 0, 0), t(2024, 1, d, 0, 15), float(d)) for d in (5, 6, 7)],
         "bidding_zone string, period_start timestamp_ntz, period_end timestamp_ntz, "
         "price_eur_mwh double")
-    store = HistoryStore(spark, str(tmp_path / "h")).initialize(hist)
+    store = HistoryStore(spark, str(tmp_path / "h"), hist)
 
     def snapshot():
         out = {}
