@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions import (
     clean_price, date_of, exact_mean, hour_of, is_weekend, percent,
     round_half_even, weekday_name)
+from spotgrid.session import materialize, new_work_dir
 
 ZONE, START, END, PRICE = "bidding_zone", "period_start", "period_end", "price_eur_mwh"
 
@@ -265,8 +266,10 @@ def zone_zscore(prices: DataFrame) -> DataFrame:
 
     Null when the price is missing, the zone has under two prices, or all its
     prices are equal (a tiny non-zero deviation from rounding is not trusted).
+    The statistics are stored first: Spark then knows how small they are and
+    need not shuffle the history by zone to join them.
     """
-    stats = zone_stats(prices)
+    stats = materialize(zone_stats(prices), new_work_dir(prices.sparkSession, "zone-stats"))
     rows = priced(prices)
     z = F.when((F.col("n") >= 2) & (F.col("min_p") < F.col("max_p")),
                F.try_divide(F.col("p") - F.col("mean"), F.col("std")))

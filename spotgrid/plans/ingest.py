@@ -148,6 +148,12 @@ def late_documents(spark, tables_dir):
         "doc_seq", "bidding_zone", "fetched_at", "landed_at", "overtaken_by")
 
 
+def revision_latency(spark, tables_dir):
+    """Per zone, how late documents land and how often that would change a stored price."""
+    v = parsed_once(spark, tables_dir, "revision-latency")
+    return revisions.revision_latency(docs_op.document_verdicts(v), _applicable_slots(spark, tables_dir, v))
+
+
 # --- jobs that write the history store -----------------------------------
 
 def parsed_table(v: DataFrame, path: str) -> DataFrame:

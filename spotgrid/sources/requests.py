@@ -77,12 +77,11 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
                     max_concurrency: int = 8) -> DataFrame:
     """Fetch every request on executors; one landed row per request.
 
-    ``doc_seq`` orders fetches: the fetch time in microseconds since the epoch
-    (kept strictly increasing within a task) times 1024, plus the task's
-    partition number, so values are unique across concurrent tasks and a
-    larger value was never fetched earlier.  Requests are spread over
-    ``max_concurrency`` partitions, which caps the parallel calls to the
-    service.  The result is lazy; land it once (see :func:`land_documents`)
+    ``doc_seq`` orders fetches by their millisecond since 2020 (kept strictly
+    increasing within a task).  Its low 22 bits hold the run id modulo 4096 and the
+    task's partition, so tasks and runs that fetch at once never share a value.  Requests are
+    spread over ``max_concurrency`` partitions, at most 1024, which caps the
+    parallel calls to the service.  The result is lazy; land it once (see :func:`land_documents`)
     before parsing, since Spark may re-run a task.
     """
     columns = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
@@ -94,7 +93,8 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
     def fetch_partition(batches):
         import pandas as pd
         from pyspark import TaskContext
-        part = TaskContext.get().partitionId() % 1024
+        fetcher = run_id % 4096 << 10 | TaskContext.get().partitionId()
+        origin = pd.Timestamp("2020-01-01")
         last = 0
         for pdf in batches:
             rows = []
@@ -102,15 +102,15 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
                 fetched = pd.Timestamp.now(tz="UTC").tz_localize(None)
                 status, body = transport.fetch(r.domain_code, r.window_start, r.window_end)
                 landed = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                last = max(last + 1, int(fetched.value // 1000))
-                rows.append(dict(doc_seq=last * 1024 + part, run_id=run_id,
+                last = max(last + 1, (fetched - origin) // pd.Timedelta(milliseconds=1))
+                rows.append(dict(doc_seq=last << 22 | fetcher, run_id=run_id,
                                  bidding_zone=r.bidding_zone, domain_code=r.domain_code,
                                  window_start=r.window_start, window_end=r.window_end,
                                  fetched_at=fetched, landed_at=landed,
                                  http_status=int(status), xml=body))
             yield pd.DataFrame(rows, columns=columns)
 
-    spread = requests.repartition(max_concurrency)
+    spread = requests.repartition(min(max_concurrency, 1024))
     return spread.mapInPandas(fetch_partition, LANDED_SCHEMA)
 
 

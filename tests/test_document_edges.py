@@ -230,11 +230,11 @@ def test_fetch_doc_seq_unique_and_ordered_under_instant_fetches(spark):
                              EchoTransport(), run_id=1, max_concurrency=4).collect()
     seqs = [r.doc_seq for r in landed]
     assert len(seqs) == 200 and len(set(seqs)) == 200
-    micros = lambda ts: (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-    assert all(r.doc_seq // 1024 >= micros(r.fetched_at) for r in landed)
+    millis = lambda ts: (ts - dt.datetime(2020, 1, 1)) // dt.timedelta(milliseconds=1)
+    assert all(r.doc_seq >> 22 >= millis(r.fetched_at) for r in landed)
     tasks = {}
     for r in landed:
-        tasks.setdefault(r.doc_seq % 1024, []).append(r)
+        tasks.setdefault(r.doc_seq % (1 << 22), []).append(r)
     for rows in tasks.values():
         by_fetch = sorted(rows, key=lambda r: (r.fetched_at, r.doc_seq))
         assert [r.doc_seq for r in by_fetch] == sorted(r.doc_seq for r in rows)

@@ -131,3 +131,30 @@ def test_many_merges_are_read_through_few_versions(spark, tmp_path):
     assert len({f.rsplit("/", 1)[0] for f in store.table.latest_folders()}) <= MOST_VERSIONS
     assert sorted((r.period_start, r.price_eur_mwh) for r in store.history().collect()) == [
         (start, float(k)) for k, start in enumerate(starts)]
+
+
+def test_revision_latency(spark, case):
+    tables_dir, ver = case
+    pub = bf.publishable(tables_dir, ver)
+    docs, prices = {}, {}
+    for d, v, periods in ver.values():
+        docs.setdefault(d["bidding_zone"], []).append(d)
+        if v == "ok" and d["run_id"] in pub and pub[d["run_id"]][3]:
+            for s in sorted(bf.slots_of(d, periods), key=lambda s: (s["series_idx"], s["period_idx"])):
+                prices.setdefault((d["bidding_zone"], s["period_start"]), {})[d["doc_seq"]] = (
+                    d["landed_at"], _f(s["price_eur_mwh"]))
+    want = {}
+    for zone, own in docs.items():
+        delays = [(d["landed_at"] - d["fetched_at"]).total_seconds() for d in own]
+        late = sum(any(e["doc_seq"] > d["doc_seq"] and e["landed_at"] < d["landed_at"] for e in own) for d in own)
+        want[zone] = [len(own), sum(delays) / len(delays), max(delays), late, 0, 0]
+    for (zone, _), by_doc in prices.items():
+        for seq, (landed, price) in by_doc.items():
+            stored = max((s for s, (t, _) in by_doc.items() if t < landed), default=-1)
+            if stored > seq:
+                want[zone][4] += 1
+                want[zone][5] += by_doc[stored][1] != price
+    got = {r[0]: list(r[1:]) for r in ingest.revision_latency(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    assert all(got[z] == pytest.approx(want[z]) for z in want)
+    assert tables_dir.endswith("odd") or sum(w[4] for w in want.values()) > 0  # the odd tables hold none
