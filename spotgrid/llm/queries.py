@@ -49,7 +49,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = mixing.sized_documents(table(spark, tables_dir, "documents"))
     plan = mixing.mixture(sized, source_weights(), share=1.5, most=2.0).withColumnRenamed("source", "mix_source")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies(F.col("hash"))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies(F.col("hash"), F.col("size"))).alias("taken"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
