@@ -31,18 +31,19 @@ KINDS = ["assign", "access", "hex", "signed", "card"]
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 DIGITS62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
-#: Keywords in lower case, the expression anchored at them, and what a match must fulfil.
+#: Keywords in lower case, the expression anchored at them, and where the secret of a match ends, if it is one.
 ANNOUNCED = {
     "assign": (["password", "passwd", "secret", "token", "apikey", "api_key"],
                rb"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-               lambda m: len(m[2]) >= 6),
-    "access": (["akia"], rb"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+               lambda m: len(m[2]) >= 6 and m.end()),
+    "access": (["akia"], rb"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20 and m.end()),
     "signed": (["ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"],
                rb"(gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])",
-               lambda m: crc62(m[2]) == m[3].decode()),
-    "card": (["card"], rb"(?i)card[\x20a-z.:#=]{0,20}([0-9](?:[\x20-]?[0-9]){12,18})(?![0-9])",
-             lambda m: luhn(re.sub(rb"[^0-9]", b"", m[1]))),
+               lambda m: crc62(m[2]) == m[3].decode() and m.end()),
+    "card": (["card"], rb"(?i)card[\x20a-z.:#=]{0,20}([0-9](?:[\x20-]?[0-9]){12})", lambda m: card_end(m)),
 }
+#: Numbers of 19 down to 13 digits that end with a group of digits.
+CARD_NUMBERS = [re.compile(rb"[0-9](?:[\x20-]?[0-9]){%d}(?![0-9])" % (n - 1)) for n in range(19, 12, -1)]
 HEX = re.compile(rb"[0-9a-f]{24,}")
 
 
@@ -60,6 +61,12 @@ def luhn(number: bytes) -> bool:
     return sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
 
 
+def card_end(announced: re.Match) -> int | None:
+    """Where the longest valid card number ends; other digits, such as an expiry date, may follow it."""
+    numbers = (n.match(announced.string, announced.start(1)) for n in CARD_NUMBERS)
+    return next((m.end() for m in numbers if m and luhn(re.sub(rb"[^0-9]", b"", m[0]))), None)
+
+
 @lru_cache(maxsize=1)
 def scanner() -> tuple[ahocorasick.Automaton, dict[str, re.Pattern]]:
     keywords = ahocorasick.Automaton()
@@ -81,8 +88,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         start = last + 1 - length
         if start >= ends[kind] and (m := patterns[kind].match(raw, start)):
             ends[kind] = m.end()
-            if ANNOUNCED[kind][2](m):
-                found.append((kind, *m.span()))
+            if end := ANNOUNCED[kind][2](m):
+                found.append((kind, start, end))
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     if len(raw) == len(text):
         return found
