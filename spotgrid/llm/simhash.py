@@ -145,14 +145,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3,
 def one_per_group(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near copies: of each group the row with the smallest id stays.
 
-    Repeated rows of one id, and equal texts without an id, count as copies.
+    Repeated rows of one id and text, and equal texts without an id, count as copies.  Rows
+    that share an id but have unrelated texts are in different groups, and each may stay.
     """
-    no_id, key = F.col("doc_id").isNull(), F.coalesce("doc_id", F.xxhash64("text"))
-    marked = docs.withColumns({"__no_id": no_id, "__key": key})
+    text_hash = F.xxhash64("text")
+    keys = {"__no_id": F.col("doc_id").isNull(), "__key": F.coalesce("doc_id", text_hash), "__text": text_hash}
+    marked = docs.withColumns(keys)
     prints = session.materialize(
-        marked.select(F.struct("__no_id", "__key").alias("id"), fingerprints(F.col("text"), words).alias("fp")),
+        marked.select(F.struct(*keys).alias("id"), fingerprints(F.col("text"), words).alias("fp")),
         session.new_work_dir(docs.sparkSession, "simhash"))
     chosen = linked_groups(prints, distance).select("component.*").distinct()
     columns = [F.first(F.struct(*docs.columns)).alias("row")]
-    return (marked.join(chosen, ["__no_id", "__key"]).groupBy("__no_id", "__key")
-            .agg(*columns).select("row.*"))
+    return marked.join(chosen, [*keys]).groupBy(*keys).agg(*columns).select("row.*")
