@@ -68,7 +68,9 @@ def licence_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
     ``templates(licence, text)`` is a table of notices, small enough to broadcast.
     """
     sized = templates.select("licence", bigrams(F.col("text")).alias("grams")).withColumn("m", F.size("grams"))
-    shortest, longest = F.ceil(F.col("m") * threshold / (2 - threshold)), F.floor(F.col("m") * (2 - threshold) / threshold)
+    # Rounded, as 6 * 0.8 / 1.2 is a little more than 4 in binary fractions.
+    shortest, longest = (f(F.round(F.col("m") * x, 6)) for f, x in (
+        (F.ceil, threshold / (2 - threshold)), (F.floor, (2 - threshold) / threshold)))
     by_size = (sized.select(F.explode(F.sequence(shortest.cast("int"), longest.cast("int"))).alias("size"), F.struct("licence", "grams").alias("t"))
                .groupBy("size").agg(F.collect_list("t").alias("candidates")))
     passages = F.array_union(F.split("text", "\n"), F.split("text", "\n\\s*\n"))
