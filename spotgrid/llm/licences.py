@@ -1,9 +1,13 @@
 """Find licence statements in texts by their similarity to templates.
 
-Lines and paragraphs are normalised to lower-case words and compared with each template
-by the Dice coefficient of their sets of word bigrams.  A pair can only reach the
-threshold if the sizes of its sets are close enough, so each size is joined with just the
-templates it can match.  Everything is DataFrame code inside the scan of the table.
+Texts are normalised to lower-case words.  Lines, paragraphs and, anywhere in the text,
+stretches as long as a template are compared with it by the Dice coefficient of their sets
+of word bigrams.  Whatever reaches the threshold shares a certain number of bigrams with the template,
+so only texts that hold as many are looked at closely.  Everything is DataFrame code inside the
+scan of the table.
+
+Of overlapping statements the one that shares the most bigrams with its template counts, so
+a notice is not also reported as a similar licence.
 
 Defined results: null texts and passages of fewer than two words match nothing; repeated
 rows of one id count as one document.
@@ -11,6 +15,8 @@ rows of one id count as one document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +56,27 @@ TEMPLATES = [
 ]
 
 
-def bigrams(passage: Column) -> Column:
-    """array<long>: hashes of a passage's distinct pairs of neighbouring words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " ")), " ")
+def bigrams(text: Column) -> Column:
+    """array<long>: hashes of a text's pairs of neighbouring words, in order."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
+
+
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def places(passages: Column) -> Column:
+    """array<struct<start, length>>: where the bigrams of a text's successive passages are among all of its own."""
+    def add(state: Column, passage: Column) -> Column:
+        words = F.regexp_count(passage, F.lit(r"[\p{L}\p{N}]+"))
+        return F.struct((state["at"] + words).alias("at"), F.array_append(
+            state["found"], F.struct(state["at"].alias("start"), (words - 1).alias("length"))).alias("found"))
+
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("found"))
+    return F.filter(F.aggregate(passages, start, add)["found"], lambda p: p.length > 0)
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -67,20 +89,39 @@ def licence_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
 
     ``templates(licence, text)`` is a table of notices, small enough to broadcast.
     """
-    sized = templates.select("licence", bigrams(F.col("text")).alias("grams")).withColumn("m", F.size("grams"))
     # Rounded, as 6 * 0.8 / 1.2 is a little more than 4 in binary fractions.
-    shortest, longest = (f(F.round(F.col("m") * x, 6)) for f, x in (
-        (F.ceil, threshold / (2 - threshold)), (F.floor, (2 - threshold) / threshold)))
-    by_size = (sized.select(F.explode(F.sequence(shortest.cast("int"), longest.cast("int"))).alias("size"), F.struct("licence", "grams").alias("t"))
-               .groupBy("size").agg(F.collect_list("t").alias("candidates")))
-    passages = F.array_union(F.split("text", "\n"), F.split("text", "\n\\s*\n"))
-    found = (docs.select("doc_id", F.explode(passages).alias("passage")).select("doc_id", bigrams(F.col("passage")).alias("grams"))
-             .withColumn("size", F.size("grams")).join(F.broadcast(by_size), "size"))
-
-    def dice(t: Column) -> Column:
-        return 2 * F.size(F.array_intersect(F.col("grams"), t.grams)) / (F.col("size") + F.size(t.grams))
-
-    scored = F.transform("candidates", lambda t: F.struct(dice(t).alias("similarity"), t.licence.alias("licence")))
-    best = F.array_max(F.filter(scored, lambda s: s.similarity >= threshold))
-    return (found.select("doc_id", best.alias("best")).where("best is not null")
+    least = F.ceil(F.round(F.size("grams") * (threshold / (2 - threshold)), 6))
+    notices = (templates.select("licence", bigrams(F.col("text")).alias("all"))
+               .select("licence", F.array_distinct("all").alias("grams"), F.size("all").alias("length"))
+               .agg(F.array_distinct(F.flatten(F.collect_list("grams"))).alias("known"),
+                    F.collect_list(F.struct("licence", "grams", "length", least.alias("least"))).alias("notices")))
+    possible = once(F.array_intersect("grams", "known"), lambda held: F.filter(
+        "notices", lambda n: F.size(F.array_intersect(n.grams, held)) >= n.least))
+    near = (docs.select("doc_id", "text", bigrams(F.col("text")).alias("grams")).crossJoin(F.broadcast(notices))
+            .withColumn("possible", possible).where(F.size("possible") > 0)
+            .withColumn("passages", F.array_union(places(F.split(F.lower("text"), "\n")), places(F.split(F.lower("text"), "\n\\s*\n")))))
+
+    def compared(notice: Column, start: Column, length: Column) -> Column:
+        def score(passage: Column) -> Column:
+            shared = F.size(F.array_intersect(passage, notice.grams))
+            return F.struct(shared.alias("shared"), (2 * shared / (F.size(passage) + F.size(notice.grams))).alias("similarity"),
+                            notice.licence.alias("licence"), start.alias("start"), (start + length).alias("end"))
+        return once(F.array_distinct(F.slice("grams", start, length)), score)
+
+    def statements(notice: Column) -> Column:
+        last = F.size("grams") - notice.length + 1
+        starts = F.array_distinct(F.array_compact(F.transform("grams", lambda g, i: F.when(
+            F.array_contains(notice.grams, g), F.least(i + 1, last)))))
+        return F.filter(F.concat(
+            F.transform("passages", lambda p: compared(notice, p.start, p.length)),
+            F.transform(F.filter(starts, lambda i: i > 0), lambda i: compared(notice, i, notice.length))),
+            lambda s: s.similarity >= threshold)
+
+    def take(taken: Column, s: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t.start < s.end) & (s.start < t.end))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, s))
+
+    found = F.sort_array(F.flatten(F.transform("possible", statements)), asc=False)
+    return (near.select("doc_id", found.alias("found"))
+            .select("doc_id", F.explode(F.aggregate("found", F.slice("found", 1, 0), take)).alias("best"))
             .groupBy("doc_id", "best.licence").agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("passages")))
