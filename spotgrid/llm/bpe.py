@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-``encode`` and ``decode`` build DataFrame columns; both run as Arrow functions
-inside the tasks that scan the table, so nothing is shuffled.  A text is cut at
+Texts are encoded and decoded inside the tasks that scan the table, so nothing is
+shuffled.  A text is cut at
 special tokens, split into pieces by the tokenizer's own byte-level rule, and
 each piece is merged with a priority queue of merge ranks over a doubly linked
-list of symbols.  Words repeat, so a task keeps the ids of the pieces it has met,
+list of symbols.  Words repeat, so a task keeps the ids of the pieces it met last,
 in a cache of bounded size.
 
 Defined results: a null text counts as an empty one and has no tokens; null ids
@@ -22,10 +22,12 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1 << 19  # entries of each of a task's caches of words and of pieces
+from spotgrid.llm.batches import int_lists, with_computed
+
+CACHED_WORDS = 1 << 16  # entries in each half of a task's caches of words and of pieces
 POSITION = (1 << 32) - 1  # a queue entry is rank << 32 | position
 GONE = -1  # a symbol that was merged into the one before it
 
@@ -70,16 +72,21 @@ class Merges:
 
 
 class Remembered(dict):
-    """Results of a function by argument; emptied when full, so that memory stays bounded."""
+    """Results of a function by argument, in bounded memory.
+
+    When full, the entries become the older half; those still in use return from there.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.compute(key)
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
         return value
 
 
@@ -150,41 +157,34 @@ def tokenizer_of(definition: str) -> ByteBpe:
 
 
 class Tokenizer:
-    """Encoding and decoding columns of one tokenizer file, which is sent to each executor once."""
+    """Encoding and decoding with one tokenizer file, which is sent to each executor once."""
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as f:
             self.definition = spark.sparkContext.broadcast(f.read())
 
-    def encode(self, text: Column) -> Column:
-        """array<int>: the ids of a text column."""
+    def _mapped(self, rows: DataFrame, column: str, compute, added: str) -> DataFrame:
         definition = self.definition
+        return with_computed(rows, column, lambda values: compute(tokenizer_of(definition.value), values), added)
 
-        @F.arrow_udf("array<int>")
-        def token_ids(texts: pa.Array) -> pa.Array:
-            tokenizer = tokenizer_of(definition.value)
-            packed = [tokenizer.encode(t.as_py() or "") for t in texts]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            values = np.frombuffer(b"".join(packed), np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    def encode(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Adds ``ids`` (array<int>): the ids of a text column."""
+        return self._mapped(rows.withColumn(text, F.make_valid_utf8(text)), text, lambda tokenizer, texts: [
+            int_lists([tokenizer.encode(t.as_py() or "") for t in texts])], "ids array<int>")
 
-        # Else Spark would encode anew for each expression that uses the ids.
-        return token_ids.asNondeterministic()(F.make_valid_utf8(text))
+    def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
+        """Adds ``decoded``: the text of an array<int> column."""
+        def known(tokenizer: ByteBpe, ids: list[int | None]) -> list[int]:
+            return [i for i in ids if i is not None and 0 <= i < len(tokenizer.strings)]
 
-    def decode(self, ids: Column) -> Column:
-        """string: the text of an array<int> column."""
-        definition = self.definition
+        return self._mapped(rows, ids, lambda tokenizer, lists: [
+            pa.array([tokenizer.decode(known(tokenizer, ids.as_py() or [])) for ids in lists], pa.string())], "decoded string")
+
+    def round_trip(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Adds ``ids`` and ``decoded``, the text that they decode to, in one pass over the texts."""
+        def both(tokenizer: ByteBpe, texts: pa.Array) -> list[pa.Array]:
+            packed = [tokenizer.encode(t.as_py() or "") for t in texts]
+            decoded = [tokenizer.decode(memoryview(ids).cast("i").tolist()) for ids in packed]
+            return [int_lists(packed), pa.array(decoded, pa.string())]
 
-        @F.arrow_udf("string")
-        def decoded_text(lists: pa.Array) -> pa.Array:
-            tokenizer = tokenizer_of(definition.value)
-            values = lists.flatten().to_numpy(zero_copy_only=False)
-            known = (values >= 0) & (values < len(tokenizer.strings))  # a null id is NaN here
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            if not known.all():
-                values, ends = values[known], np.r_[0, np.cumsum(known)][ends]
-            ids, starts = values.astype(int).tolist(), [0, *ends[:-1]]
-            texts = [tokenizer.decode(ids[start:end]) for start, end in zip(starts, ends)]
-            return pa.array(texts, pa.string())
-
-        return decoded_text(ids)
+        return self._mapped(rows.withColumn(text, F.make_valid_utf8(text)), text, both, "ids array<int>, decoded string")

@@ -43,10 +43,10 @@ def token(word: str) -> str:
         return word
     shape = re.sub(r"[^\W\d_]+", lambda m: "X" if m[0].isupper() and len(m[0]) > 1
                    else "Xx" if m[0][0].isupper() else "x", word)
-    return re.sub(r"\d+", "0", shape)[:16]
+    return re.sub(r"\d+", "0", shape)
 
 
-@lru_cache(maxsize=1 << 19)
+@lru_cache(maxsize=1 << 16)
 def token_code(word: str) -> int:
     return zlib.crc32(token(word).encode("utf-8", "replace"))
 

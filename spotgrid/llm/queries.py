@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import bpe, licences, mixing, neighbours, quality, secret_scan, sharding, simhash, topk
+from spotgrid import session
+from spotgrid.llm import bpe, codebooks, collocations, licences, mixing, neighbours, pieces, quality, secret_scan, sharding, simhash, topk
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 #: Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = [5, 2, 1]
 
@@ -29,14 +32,22 @@ def source_weights() -> Column:
                         (F.pmod(F.col("place"), F.lit(len(SOURCE_WEIGHTS))) + 1).cast("int"))
 
 
-def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode every document and decode it again: token count and digests of ids and text."""
-    bpe_50k = tokenizer(spark)
-    encoded = table(spark, tables_dir, "documents").select("doc_id", bpe_50k.encode(F.col("text")).alias("ids"))
+def digests(encoded: DataFrame, separator: str) -> DataFrame:
+    """Token count and digests of ids and text of documents that were encoded and decoded again."""
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe_50k.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2(F.array_join("ids", separator), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to byte-level BPE and decode it again."""
+    return digests(tokenizer(spark).round_trip(table(spark, tables_dir, "documents").select("doc_id", "text")), ",")
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to SentencePiece pieces and decode it again."""
+    model = pieces.PieceTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    return digests(model.round_trip(table(spark, tables_dir, "documents").select("doc_id", "text")), " ")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +87,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          k=10, curves=8, window=0.1)
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every vector, with its squared error and that of all vectors of its label."""
+    folder = session.new_work_dir(spark, "vector-codes")
+    rows = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", "embedding")
+    whole = codebooks.whole_vectors(rows, F.col("embedding"), parts=16, scale=256.0).select("id", "label", "v")
+    whole = session.materialize(whole, f"{folder}/vectors")
+    books = codebooks.Codebooks.fit(whole, parts=16, entries=64, rounds=2)
+    coded = session.materialize(books.encode(whole).drop("v"), f"{folder}/codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    hex_code = F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), hex_code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state, with how closely they match a known notice."""
     return licences.licence_matches(table(spark, tables_dir, "documents"), licences.template_table(spark), threshold=0.8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from spotgrid.llm import neighbours, topk
+from spotgrid.llm import codebooks, neighbours, topk
 
 SCHEMA = "vec_id long, embedding array<double>, v int, length int"
 
@@ -57,3 +57,43 @@ def test_hilbert_curve_visits_each_cell_by_steps_of_one():
     keys = neighbours.hilbert_keys(cells, 3)
     assert sorted(keys) == list(range(512))
     assert (abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(1) == 1).all()
+
+
+def plain_codebooks(Z, parts, entries, rounds):
+    """Codes, errors and entries by comparing every part with every entry."""
+    cut = Z.reshape(len(Z), parts, -1)
+    books = cut[:entries].transpose(1, 0, 2).copy()
+    for last in [False] * rounds + [True]:
+        squares = ((cut[:, :, None] - books[None]) ** 2).sum(3)
+        codes = squares.argmin(2)
+        for part in range(parts):
+            for entry in set(codes[:, part]) if not last else ():
+                books[part, entry] = cut[codes[:, part] == entry, part].sum(0) // (codes[:, part] == entry).sum()
+    return codes, squares.min(2).sum(1), books
+
+
+def test_codes_are_those_of_the_nearest_entries(spark, tmp_path):
+    X, df = vectors(spark)
+    X = np.r_[X, X[:1]]  # the repeated row of id 0 is coded too
+    Z = np.floor(np.clip(256 * X, -codebooks.LIMIT, codebooks.LIMIT)).astype(int)
+    order = np.argsort(np.r_[np.arange(600), 0], kind="stable")
+    codes, errors, entries = plain_codebooks(Z[order], 4, 64, 2)
+    whole = codebooks.whole_vectors(df.where("vec_id is not null").withColumnRenamed("vec_id", "id"), F.col("embedding"), 4, 256.0)
+    whole.write.parquet(f"{tmp_path}/whole")
+    whole = spark.read.parquet(f"{tmp_path}/whole")
+    books = codebooks.Codebooks.fit(whole, parts=4)
+    assert (books.entries == entries).all()
+    found = books.encode(whole.withColumn("code", F.lit("a column of the same name"))).orderBy("id").select("id", "code", "error").collect()
+    assert [(r.id, r.code, r.error) for r in found] == [
+        (int(np.r_[np.arange(600), 0][i]), c.tolist(), e) for i, c, e in zip(order, codes, errors)]
+    none = whole.limit(0)
+    assert codebooks.Codebooks.fit(none).encode(none).isEmpty()
+
+
+def test_entry_trees_settle_ties_by_number():
+    chance = np.random.default_rng(1)
+    for spread in (1, 2, 5, 1000):  # small spreads give many equal entries and equal distances
+        entries, queries = (chance.integers(-spread, spread + 1, (n, 3)) for n in (64, 2000))
+        squares = codebooks.distances(queries, entries)
+        numbers, nearest = codebooks.EntryTree(entries).nearest(queries)
+        assert (numbers == squares.argmin(1)).all() and (nearest == squares.min(1)).all()
