@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into token ids."""
-    ids = queries.tokenizer(spark).encode(docs.text)
-    return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = queries.tokenizer(spark).encode(docs.select("doc_id", "source", "text"))
+    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
