@@ -14,6 +14,7 @@ session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,33 +174,30 @@ def apply_documents(store: HistoryStore, v: DataFrame, runs: DataFrame, work: st
 
     ``v`` holds validated documents (best a :func:`parsed_table`).  Writes
     ``quarantine/`` (invalid documents with their verdict and body), ``staging/`` (the
-    batch) and ``audit/`` below ``work``.
+    batch), ``dates/`` (the dates it touches, merged) and ``audit/`` below ``work``.
     """
     quarantine(v, f"{work}/quarantine")
     runs = stage_batch(runs.select("run_id"), f"{work}/runs")
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
     batch = stage_batch(revisions.dedup_revisions(slots), f"{work}/staging")
-    store.merge(batch)
+    store.merge(batch, f"{work}/dates")
     (revisions.ingest_audit(docs_op.document_verdicts(v), slots, runs)
      .write.mode("errorifexists").parquet(f"{work}/audit"))
     return store.history()
 
 
-def _store(spark, tables_dir, path: str) -> HistoryStore:
-    return HistoryStore(spark, path, tables.price_history(spark, tables_dir))
-
-
-def backfill_ingest(spark, tables_dir, store_path: str | None = None, work: str | None = None):
+def backfill_ingest(spark, tables_dir, history: DataFrame | None = None, work: str | None = None):
     """Apply every publishable backfill run to the stored history; return it all.
 
-    ``store_path`` names the store to continue, by default a new one.  A repeated call
-    on the same store changes no row.  ``work`` is a new folder for the quarantine,
-    the staged batch and the audit.
+    ``history`` continues what an earlier call returned; by default the stored prices.
+    Applying the same runs again changes no row.  ``work`` is a new folder for the
+    store, the quarantine, the staged batch and the audit.
     """
     work = work or new_work_dir(spark, "backfill")
     v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
     runs = _publishable(spark, tables_dir, v, kinds=["backfill"])
-    return apply_documents(_store(spark, tables_dir, store_path or f"{work}/history"), v, runs, work)
+    history = tables.price_history(spark, tables_dir) if history is None else history
+    return apply_documents(HistoryStore(spark, f"{work}/history", history), v, runs, work)
 
 
 def upsert_prices(spark, tables_dir, run_id=None):
@@ -211,7 +209,61 @@ def upsert_prices(spark, tables_dir, run_id=None):
         first = runs.agg(F.min("run_id")).first()[0]
         run_id = -1 if first is None else first
     chosen = runs.where(F.col("run_id") == F.lit(run_id))
-    return apply_documents(_store(spark, tables_dir, f"{work}/history"), v, chosen, work)
+    store = HistoryStore(spark, f"{work}/history", tables.price_history(spark, tables_dir))
+    return apply_documents(store, v, chosen, work)
+
+
+def repeated_backfill(spark, tables_dir, work: str | None = None, repeats: int = 1):
+    """Keep one living history: each run date's publishable runs are a call on what the last one left.
+
+    A key keeps the ``period_end`` of the first call that had it and takes the price of the
+    last.  A call's quarantine, batch and audit lie in ``call-<date>`` below the new folder ``work``.
+    The last call is made ``repeats`` times, which changes nothing.
+    """
+    work = work or new_work_dir(spark, "repeated-backfill")
+    v = parsed_table(validated(spark, tables_dir), f"{work}/parsed")
+    fetched = tables.fetch_runs(spark, tables_dir).select("run_id", "as_of")
+    runs = stage_batch(_publishable(spark, tables_dir, v).join(fetched, "run_id"), f"{work}/runs")
+    store = HistoryStore(spark, f"{work}/history", tables.price_history(spark, tables_dir))
+    days = sorted(r.as_of for r in runs.select("as_of").distinct().collect())
+    for call, day in enumerate(days + days[-1:] * (repeats - 1)):
+        own = v.join(fetched.where(F.col("as_of") == day), "run_id", "left_semi")
+        apply_documents(store, own, runs.where(F.col("as_of") == day), f"{work}/call-{call}-{day}")
+    return store.history()
+
+
+def price_versions(spark, tables_dir):
+    """Every price an interval has had, with the time from which and until which it was the known one."""
+    v = parsed_once(spark, tables_dir, "price-versions")
+    return revisions.price_versions(tables.price_history(spark, tables_dir), _applicable_slots(spark, tables_dir, v), v)
+
+
+class RunRefused(RuntimeError):
+    """A run with a failed request or an invalid answer; it changed nothing."""
+
+
+def daily_price_run(spark, zones: DataFrame, history: DataFrame, fetch: Callable[[DataFrame], DataFrame],
+                    as_of: dt.date, days_back: int = 7, work: str | None = None) -> DataFrame:
+    """One whole update: request every zone's prices, land the answers, merge them into ``history``.
+
+    ``fetch`` turns planned requests into landed rows (see :func:`spotgrid.sources.requests.http_fetch`).
+    The raw answers lie in ``landing/`` below the new folder ``work`` before any is parsed.
+    Unless every request was answered with a valid document, all of them are refused.
+    Returns the whole resulting history.
+    """
+    work = work or new_work_dir(spark, "daily-run")
+    plan = req.request_plan(zones, as_of, days_back)
+    req.land_documents(fetch(plan), f"{work}/landing")
+    landed = spark.read.schema(tables.PRICE_DOCUMENTS).parquet(f"{work}/landing")
+    v = parsed_table(docs_op.validate_documents(docs_op.spread(landed)), f"{work}/parsed")
+    invalid = v.where(F.col("verdict").isin(*docs_op.INVALID_VERDICTS))
+    missing = plan.join(v, ["bidding_zone", "domain_code"], "left_anti")
+    refused = [df.select("bidding_zone").distinct().count() for df in (invalid, missing)]
+    if any(refused):
+        quarantine(v, f"{work}/quarantine")
+        raise RunRefused(f"{refused[0]} zones with a failed request or an invalid answer, {refused[1]} without any; see {work}")
+    store = HistoryStore(spark, f"{work}/history", history)
+    return apply_documents(store, v, v.select("run_id").distinct(), work)
 
 
 AS_OF = dt.datetime(2026, 10, 28, 0, 0, 0)
@@ -226,8 +278,8 @@ def history_as_of(spark, tables_dir, as_of: dt.datetime = AS_OF):
     fetched = (tables.price_documents(spark, tables_dir).groupBy("run_id")
                .agg(F.max("fetched_at").alias("_last")).where(F.col("_last") <= cutoff))
     runs = _publishable(spark, tables_dir, v).join(fetched.select("run_id"), "run_id", "left_semi")
-    return apply_documents(_store(spark, tables_dir, f"{work}/history"),
-                           v.where(F.col("fetched_at") <= cutoff), runs, work)
+    store = HistoryStore(spark, f"{work}/history", tables.price_history(spark, tables_dir))
+    return apply_documents(store, v.where(F.col("fetched_at") <= cutoff), runs, work)
 
 
 RUN_DATE = dt.date(2026, 10, 29)

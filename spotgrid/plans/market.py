@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, profiles as pf, quantiles, quarters
+from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, forecast, profiles as pf, quantiles, quarters
+from spotgrid.session import materialize, new_work_dir
 from spotgrid.sources import tables
 
 ZONE_A, ZONE_B = "LUMA", "ORSA"
@@ -223,13 +224,14 @@ def coupling_components(spark, tables_dir, tolerance=MINOR):
 
 def analysis_results(prices: DataFrame, zone_a: str = ZONE_A, zone_b: str = ZONE_B,
                      minor: float = MINOR, major: float = MAJOR) -> dict[str, DataFrame]:
-    """Every market analysis over one cached scan of the history, by name.
+    """Every market analysis over one scan of the history, by name.
 
-    The scan (three columns) and the aligned pair frame are cached once and
-    shared by all results; each result stays a lazy DataFrame.
+    The scan's columns and the aligned pair are written once and read by all results,
+    each of which stays a lazy DataFrame.
     """
-    base = prices.select("bidding_zone", "period_start", "period_end", "price_eur_mwh").persist()
-    pair = dc.zone_spread(base, zone_a, zone_b).persist()
+    folder = new_work_dir(prices.sparkSession, "analyses")
+    base = materialize(prices.select("bidding_zone", "period_start", "period_end", "price_eur_mwh"), f"{folder}/prices")
+    pair = materialize(dc.zone_spread(base, zone_a, zone_b), f"{folder}/pair")
     return {
         "dataset_summary": pf.dataset_summary(base),
         "hourly_profile": pf.hourly_profile(base),
@@ -266,6 +268,11 @@ def analysis_report(spark, tables_dir, zone_a=ZONE_A, zone_b=ZONE_B):
     return out
 
 
+def price_forecast(spark, tables_dir):
+    """The latest stored day's prices, forecast from the days before it, beside the actual ones."""
+    return forecast.price_forecast(_history(spark, tables_dir))
+
+
 def quarter_hour_history(spark, tables_dir):
     """Every stored price on the quarter-hour grid, hourly prices repeated."""
     return quarters.quarter_hour_history(tables.price_history(spark, tables_dir))

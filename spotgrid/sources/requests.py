@@ -114,6 +114,11 @@ def fetch_documents(requests: DataFrame, transport, run_id: int,
     return spread.mapInPandas(fetch_partition, LANDED_SCHEMA)
 
 
+def http_fetch(transport, run_id: int, max_concurrency: int = 8):
+    """A function that fetches planned requests through a transport, for jobs that need whole runs."""
+    return lambda requests: fetch_documents(requests, transport, run_id, max_concurrency)
+
+
 def land_documents(landed: DataFrame, landing: str) -> None:
     """Append fetched responses to the landing folder (one Spark job)."""
     landed.write.mode("append").parquet(landing)
@@ -131,21 +136,20 @@ def record_run(spark, runs_path: str, run_id: int, run_kind: str, as_of: dt.date
     ).write.mode("append").parquet(runs_path)
 
 
-def fetch_run(spark, zones: DataFrame, transport, landing: str, runs_path: str, run_id: int,
-              as_of: dt.date, days_back: int, run_kind: str = "daily",
-              max_concurrency: int = 8) -> str:
+def fetch_run(spark, zones: DataFrame, fetch, landing: str, runs_path: str, run_id: int,
+              as_of: dt.date, days_back: int, run_kind: str = "daily") -> str:
     """Plan, fetch and land one run, then record it; returns the run status.
 
-    A failing request fails the run: whatever landed before stays in the
-    landing folder, but a failed run is never publishable, so none of it is
-    applied.
+    ``fetch`` turns planned requests into landed rows (see :func:`http_fetch`).  A failing
+    request fails the run: whatever landed before stays in the landing folder, but a failed
+    run is never publishable, so none of it is applied.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     plan = request_plan(zones, as_of, days_back)
     planned = plan.count()
     status = "completed"
     try:
-        land_documents(fetch_documents(plan, transport, run_id, max_concurrency), landing)
+        land_documents(fetch(plan), landing)
     except Exception:
         status = "failed"
         raise

@@ -2,8 +2,9 @@
 
 State lives in Spark's state store (checkpointed): per-group sums and counts,
 minima and maxima, the aligned pair of two zones per interval start, and the
-set of documents already seen.  After every micro-batch the current result is
-written to a result table.
+set of documents already seen.  Every micro-batch appends the groups it changed to a
+result table, with its number; a group's current row is the one of the last micro-batch.  A
+micro-batch replayed after a failure appends the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from spotgrid.functions import clean_price, date_of, hour_of
 from spotgrid.operators import decoupling as dc
 from spotgrid.operators import documents as docs_op
 from spotgrid.sources import tables
-from spotgrid.sources.files import merge_by_key, stream_source
-from spotgrid.sources.versioned import VersionedTable, new_version
+from spotgrid.sources.files import path_exists, stream_source
 
 
 @dataclass
@@ -37,23 +37,21 @@ def _read(spark: SparkSession, source: str, schema: str, max_files: int | None)
     return reader.parquet(stream_source(source))
 
 
-def _drain(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    """Process everything available now, then stop (resumable from the checkpoint)."""
-    q = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _current(stream: DataFrame, keys: list[str], paths: StreamPaths, mode: str = "update") -> DataFrame:
+    """Process everything available now (resumable from the checkpoint); return each group's current row."""
+    spark = stream.sparkSession
 
+    def append(df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(paths.result)
 
-def _batch_version(batch_id: int) -> str:
-    return new_version(f"b{batch_id:012d}-")
-
-
-def _replace(table: VersionedTable):
-    """Sink for complete output: each micro-batch writes the whole result as a
-    new version of the result table (nothing is overwritten)."""
-    def sink(df: DataFrame, batch_id: int) -> None:
-        table.write(df, _batch_version(batch_id))
-    return sink
+    (stream.writeStream.outputMode(mode).foreachBatch(append)
+     .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start().awaitTermination())
+    if not path_exists(spark, paths.result):
+        return spark.createDataFrame([], stream.schema)
+    values = [c for c in stream.columns if c not in keys]
+    written = spark.read.schema(f"{stream.schema.toDDL()}, batch_id int").parquet(paths.result)
+    return (written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+            .select(*keys, *(F.col("last")[c].alias(c) for c in values)))
 
 
 def streaming_hourly_profile(spark: SparkSession, paths: StreamPaths,
@@ -66,36 +64,18 @@ def streaming_hourly_profile(spark: SparkSession, paths: StreamPaths,
            .agg(F.sum("p").alias("_sum"), F.count("p").alias("_n")))
     out = agg.select("bidding_zone", "hour",
                      F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_price"))
-    table = VersionedTable(spark, paths.result, out.schema)
-    _drain(out, "complete", _replace(table), paths.checkpoint)
-    return table.read()
+    return _current(out, ["bidding_zone", "hour"], paths)
 
 
 def streaming_daily_volatility(spark: SparkSession, paths: StreamPaths,
                                max_files: int | None = None) -> DataFrame:
-    """Per-zone daily minimum, maximum and range, kept current.
-
-    Update mode: each micro-batch emits only the (zone, date) groups it
-    changed, merged into the result table by key as a new version of only
-    those dates.
-    """
+    """Per-zone daily minimum, maximum and range, kept current."""
     prices = _read(spark, paths.source, tables.PRICE_HISTORY, max_files)
     agg = (prices.select("bidding_zone", date_of("period_start").alias("date"),
                          clean_price().alias("p"))
            .groupBy("bidding_zone", "date")
            .agg(F.min("p").alias("day_min"), F.max("p").alias("day_max")))
-
-    table = VersionedTable(spark, paths.result,
-                           "bidding_zone string, day_min double, day_max double, "
-                           "day_range double, date date", "date")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("day_range", F.col("day_max") - F.col("day_min"))
-        merge_by_key(df.sparkSession, table, rows, ["bidding_zone", "date"],
-                     _batch_version(batch_id))
-
-    _drain(agg, "update", sink, paths.checkpoint)
-    return table.read().select("bidding_zone", "date", "day_min", "day_max", "day_range")
+    return _current(agg, ["bidding_zone", "date"], paths).withColumn("day_range", F.col("day_max") - F.col("day_min"))
 
 
 def streaming_spread_tiers(spark: SparkSession, paths: StreamPaths, zone_a: str, zone_b: str,
@@ -105,7 +85,7 @@ def streaming_spread_tiers(spark: SparkSession, paths: StreamPaths, zone_a: str,
 
     The state holds one aligned pair per interval start, so a side that
     arrives first waits there for its partner, across micro-batches and
-    restarts.  Every micro-batch recomputes the tiers from the pairs.
+    restarts.  A micro-batch writes only the pairs it changed.
     """
     prices = _read(spark, paths.source, tables.PRICE_HISTORY, max_files)
     p = clean_price()
@@ -114,17 +94,10 @@ def streaming_spread_tiers(spark: SparkSession, paths: StreamPaths, zone_a: str,
              .agg(F.max(F.when(F.col("bidding_zone") == zone_a, p)).alias("price_a"),
                   F.max(F.when(F.col("bidding_zone") == zone_b, p)).alias("price_b")))
 
-    table = VersionedTable(spark, paths.result,
-                           "total_intervals bigint, minor_intervals bigint, "
-                           "major_intervals bigint, minor_pct double, major_pct double")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        rows = (df.where(F.col("price_a").isNotNull() | F.col("price_b").isNotNull())
-                .withColumn("price_diff", F.abs(F.col("price_a") - F.col("price_b"))))
-        table.write(dc.spread_tiers(rows, minor, major), _batch_version(batch_id))
-
-    _drain(pairs, "complete", sink, paths.checkpoint)
-    return table.read()
+    rows = (_current(pairs, ["period_start"], paths)
+            .where(F.col("price_a").isNotNull() | F.col("price_b").isNotNull())
+            .withColumn("price_diff", F.abs(F.col("price_a") - F.col("price_b"))))
+    return dc.spread_tiers(rows, minor, major)
 
 
 def streaming_document_audit(spark: SparkSession, paths: StreamPaths,
@@ -140,6 +113,4 @@ def streaming_document_audit(spark: SparkSession, paths: StreamPaths,
            .agg(F.count(F.lit(1)).alias("documents"),
                 F.sum("slot_count").alias("slots"),
                 F.max("landed_at").alias("last_landed")))
-    table = VersionedTable(spark, paths.result, agg.schema)
-    _drain(agg, "complete", _replace(table), paths.checkpoint)
-    return table.read()
+    return _current(agg, ["bidding_zone", "verdict"], paths, mode="complete")

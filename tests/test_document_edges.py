@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from spotgrid.operators import documents as D
 from spotgrid.operators import revisions as R
@@ -174,7 +173,7 @@ def test_store_merge_keeps_end_replaces_price_and_is_idempotent(spark, tmp_path)
         "bidding_zone string, period_start timestamp_ntz, period_end timestamp_ntz, "
         "price_eur_mwh double, doc_seq bigint")
     store = HistoryStore(spark, str(tmp_path / "h"), hist)
-    assert store.merge(batch) == 1
+    assert store.merge(batch, str(tmp_path / "staged")) == 1
     want = {("PT", T(2024, 1, 5, 0, 0), T(2024, 1, 5, 0, 15), 11.0),
             ("PT", T(2024, 1, 5, 0, 15), T(2024, 1, 5, 0, 30), None),
             ("PT", T(2024, 1, 5, 0, 30), T(2024, 1, 5, 0, 45), 30.0),
@@ -182,11 +181,10 @@ def test_store_merge_keeps_end_replaces_price_and_is_idempotent(spark, tmp_path)
             ("ES", T(2024, 1, 5, 0, 0), T(2024, 1, 5, 0, 15), 5.0),
             ("PT", T(2024, 1, 7, 0, 0), T(2024, 1, 7, 0, 15), 7.0)}
     assert {tuple(r) for r in store.history().collect()} == want
-    store.merge(batch)
+    store.merge(batch, str(tmp_path / "again"))
     assert {tuple(r) for r in store.history().collect()} == want
-    older = batch.withColumn("doc_seq", F.lit(1).cast("bigint")) \
-        .withColumn("price_eur_mwh", F.lit(-5.0))
-    store.merge(older)
+    # A write that stopped halfway is repeated from the staged dates.
+    store.replace_dates(spark.read.parquet(str(tmp_path / "staged")))
     assert {tuple(r) for r in store.history().collect()} == want
 
 

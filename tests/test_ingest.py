@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from spotgrid.operators import forecast
 from spotgrid.operators.documents import INVALID_VERDICTS
-from spotgrid.plans import ingest
-from spotgrid.sources.store import HistoryStore
-from spotgrid.sources.versioned import MOST_VERSIONS
+from spotgrid.plans import ingest, market
+from spotgrid.sources import tables
+from spotgrid.sources.store import STORE_SCHEMA
 from tests import brute_force as bf
+from tests.test_document_edges import doc, period
 
 FOLDERS = ["sf001", "odd"]
 
@@ -108,9 +112,9 @@ def test_upsert_prices_first_run(spark, case):
 
 
 def test_repeated_backfill_changes_nothing(spark, sf0001, tmp_path):
-    store, once, again = (str(tmp_path / name) for name in ("store", "once", "again"))
-    first = _history_rows(ingest.backfill_ingest(spark, sf0001, store, once))
-    assert _history_rows(ingest.backfill_ingest(spark, sf0001, store, again)) == first
+    once, again = str(tmp_path / "once"), str(tmp_path / "again")
+    first = ingest.backfill_ingest(spark, sf0001, work=once)
+    assert _history_rows(ingest.backfill_ingest(spark, sf0001, first, again)) == _history_rows(first)
     ver = bf.verdicts(sf0001)
     invalid = {seq: v for seq, (_, v, _) in ver.items() if v in INVALID_VERDICTS}
     held = {r.doc_seq: r.verdict for r in spark.read.parquet(f"{once}/quarantine").collect()}
@@ -122,15 +126,99 @@ def test_repeated_backfill_changes_nothing(spark, sf0001, tmp_path):
     assert all(r.rows_parsed == r.rows_saved + r.duplicates_removed for r in audit)
 
 
-def test_many_merges_are_read_through_few_versions(spark, tmp_path):
-    store = HistoryStore(spark, str(tmp_path / "store"))
-    schema = "bidding_zone string, period_start timestamp_ntz, period_end timestamp_ntz, price_eur_mwh double, doc_seq long"
-    starts = [dt.datetime(2024, 1, 1) + dt.timedelta(days=k) for k in range(40)]
-    for k, start in enumerate(starts):
-        store.merge(spark.createDataFrame([("PT", start, start + dt.timedelta(hours=1), float(k), k)], schema))
-    assert len({f.rsplit("/", 1)[0] for f in store.table.latest_folders()}) <= MOST_VERSIONS
-    assert sorted((r.period_start, r.price_eur_mwh) for r in store.history().collect()) == [
-        (start, float(k)) for k, start in enumerate(starts)]
+def test_each_run_date_continues_the_history_of_the_last(spark, case, tmp_path):
+    tables_dir, ver = case
+    days = defaultdict(set)
+    for rid, (run, _, _, ok) in bf.publishable(tables_dir, ver).items():
+        if ok:
+            days[run["as_of"]].add(rid)
+    hist = bf.merged(tables_dir, {})
+    for day in sorted(days):
+        for key, slot in bf.winners(tables_dir, run_ids=days[day]).items():
+            hist.setdefault(key, dict(slot))["price_eur_mwh"] = slot["price_eur_mwh"]
+    got = _history_rows(ingest.repeated_backfill(spark, tables_dir, str(tmp_path / "work"), repeats=2))
+    assert got == _expected(hist)
+    audits = spark.read.parquet(f"{tmp_path}/work/call-*/audit")
+    assert {r.run_id for r in audits.collect()} == set().union(*days.values())
+
+
+def test_price_versions(spark, case):
+    tables_dir, ver = case
+    pub, published = bf.publishable(tables_dir, ver), defaultdict(dict)
+    for d, v, periods in ver.values():
+        if v == "ok" and d["run_id"] in pub and pub[d["run_id"]][3]:
+            for s in sorted(bf.slots_of(d, periods), key=lambda s: (s["series_idx"], s["period_idx"])):
+                published[d["bidding_zone"], s["period_start"]][d["doc_seq"]] = (_f(s["price_eur_mwh"]), d["fetched_at"])
+    stored = {key: [(_f(h["price_eur_mwh"]), None)] for key, h in bf.merged(tables_dir, {}).items()}
+    want = {}
+    for key in set(stored) | set(published):
+        prices = stored.get(key, []) + [published[key][seq] for seq in sorted(published[key])]
+        changes = [p for i, p in enumerate(prices) if i == 0 or p[0] != prices[i - 1][0]]
+        for i, (price, known) in enumerate(changes):
+            want[*key, i + 1] = (price, known, changes[i + 1][1] if i + 1 < len(changes) else None)
+    got = {(r.bidding_zone, r.period_start, r.version): (_f(r.price_eur_mwh), r.known_from, r.known_to)
+           for r in ingest.price_versions(spark, tables_dir).collect()}
+    assert got == want
+    last = {key[:2]: want[key][0] for key in sorted(want)}
+    assert last == {key: _f(h["price_eur_mwh"]) for key, h in bf.merged(tables_dir, bf.winners(tables_dir)).items()}
+
+
+ZONES = "bidding_zone string, domain_code string"
+
+
+def _answers(bodies):
+    """A fetch function with made-up answers ``{zone: (status, body)}``; a missing zone gets none."""
+    def fetch(plan):
+        found = [(r.bidding_zone, *bodies[r.bidding_zone]) for r in plan.collect() if r.bidding_zone in bodies]
+        answers = plan.sparkSession.createDataFrame(found, "bidding_zone string, http_status int, xml string")
+        now = F.localtimestamp()
+        return plan.join(answers, "bidding_zone").select(
+            F.monotonically_increasing_id().alias("doc_seq"), F.lit(7).cast("long").alias("run_id"), "bidding_zone", "domain_code",
+            "window_start", "window_end", now.alias("fetched_at"), now.alias("landed_at"), "http_status", "xml")
+    return fetch
+
+
+def test_daily_run_merges_all_answers_or_none(spark, tmp_path):
+    start = dt.datetime(2024, 1, 5)
+    hour = lambda price: doc(period("2024-01-05T00:00Z", "2024-01-05T01:00Z", "PT60M", [(1, price)]))
+    zones = spark.createDataFrame([(z, f"10Y{z}") for z in ("ES", "FR", "PT")], ZONES)
+    history = spark.createDataFrame([("PT", start, start + dt.timedelta(minutes=15), 5.0)], STORE_SCHEMA.rsplit(",", 1)[0])
+    good = {"PT": (200, hour("10.0")), "ES": (200, hour("20.0")), "FR": (200, doc())}
+    day = dt.date(2024, 1, 6)
+    got = ingest.daily_price_run(spark, zones, history, _answers(good), day, work=str(tmp_path / "good"))
+    assert _history_rows(got) == [("ES", start, start + dt.timedelta(hours=1), 20.0),
+                                  ("PT", start, start + dt.timedelta(minutes=15), 10.0)]
+    again = ingest.daily_price_run(spark, zones, got, _answers(good), day)
+    assert _history_rows(again) == _history_rows(got)
+    audit = {r.bidding_zone: (r.rows_parsed, r.duplicates_removed, r.rows_saved, r.empty)
+             for r in spark.read.parquet(f"{tmp_path}/good/audit").collect()}
+    assert audit == {"PT": (1, 0, 1, False), "ES": (1, 0, 1, False), "FR": (0, 0, 0, True)}
+    faults = {"status": (503, None), "truncated": (200, "<broken"), "price": (200, hour("abc")), "unanswered": None}
+    for name, fault in faults.items():
+        answers = {z: a for z, a in (good | {"ES": fault}).items() if a}
+        with pytest.raises(ingest.RunRefused):
+            ingest.daily_price_run(spark, zones, history, _answers(answers), day, work=str(tmp_path / name))
+        assert spark.read.parquet(f"{tmp_path}/{name}/landing").count() == len(answers)
+        assert not (tmp_path / name / "history").exists()
+
+
+def test_price_forecast_learns_only_from_earlier_days(spark, case):
+    tables_dir, _ = case
+    history = tables.price_history(spark, tables_dir)
+    rows = market.price_forecast(spark, tables_dir).collect()
+    stored = {k: _f(h["price_eur_mwh"]) for k, h in bf.merged(tables_dir, {}).items()}
+    last = max(start.date() for _, start in stored)
+    assert {(r.bidding_zone, r.period_start): (r.actual, r.week_earlier) for r in rows} == {
+        (zone, start): (price, stored.get((zone, start - dt.timedelta(days=7))))
+        for (zone, start), price in stored.items() if start.date() == last}
+    known = {zone for (zone, start), price in stored.items() if start.date() < last and price is not None}
+    assert all((r.forecast is not None and math.isfinite(r.forecast)) == (r.bidding_zone in known) for r in rows)
+    both = [r for r in rows if None not in (r.actual, r.week_earlier, r.forecast)]
+    assert both and sum(abs(r.forecast - r.actual) for r in both) <= sum(abs(r.week_earlier - r.actual) for r in both)
+    other = history.withColumn("price_eur_mwh", F.when(F.to_date("period_start") < F.lit(last), F.col("price_eur_mwh")).otherwise(-1e6))
+    changed = {(r.bidding_zone, r.period_start): r.forecast for r in forecast.price_forecast(other).collect()}
+    assert changed == pytest.approx({(r.bidding_zone, r.period_start): r.forecast for r in rows})
+    assert forecast.price_forecast(history.limit(0)).isEmpty()
 
 
 def test_revision_latency(spark, case):

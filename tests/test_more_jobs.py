@@ -134,21 +134,22 @@ def test_history_as_of(spark, tables_dir):
 
 def test_period_blocks_points_and_grid(spark, tables_dir):
     ver = bf.verdicts(tables_dir)
-    blocks, points, grid = set(), 0, 0
+    blocks, points, grid = set(), set(), set()
     for d, v, periods in ver.values():
         if v != "ok":
             continue
         for b in periods:
-            blocks.add((d["doc_seq"], b["series_idx"], b["period_idx"], b["start"], b["end"],
-                        b["m"], b["n"], len(b["points"])))
-            points += max(1, len(b["points"]))
-            grid += b["n"]
-    got = {(r.doc_seq, r.series_idx, r.period_idx, r.block_start, r.block_end,
-            r.resolution_minutes, r.slot_count, r.point_count)
-           for r in ingest.period_blocks(spark, tables_dir).collect()}
-    assert got == blocks
-    assert ingest.parse_points(spark, tables_dir).count() == points
-    assert ingest.expand_grid(spark, tables_dir).count() == grid
+            own = (d["doc_seq"], b["series_idx"], b["period_idx"])
+            blocks.add((*own, b["start"], b["end"], b["m"], b["n"], len(b["points"])))
+            points |= {(*own, b["start"], b["end"], b["m"], *p) for p in b["points"] or [(None, None, None)]}
+        grid |= {(s["doc_seq"], s["series_idx"], s["period_idx"], s["position"], s["period_start"], s["period_end"])
+                 for s in bf.slots_of(d, periods)}
+    for job, columns, want in (
+            (ingest.period_blocks, "block_start block_end resolution_minutes slot_count point_count", blocks),
+            (ingest.parse_points, "block_start block_end resolution_minutes point_idx position price_eur_mwh", points),
+            (ingest.expand_grid, "position period_start period_end", grid)):
+        rows = job(spark, tables_dir).select("doc_seq", "series_idx", "period_idx", *columns.split()).collect()
+        assert len(rows) == len(want) and {tuple(r) for r in rows} == want
 
 
 def test_coupling_components(spark, tables_dir):

@@ -55,7 +55,7 @@ def test_pair_filter_reaches_the_scan(spark, sf0001):
            "price_eur_mwh:double>" in scan
 
 
-def test_merge_writes_only_touched_dates_and_deletes_nothing(spark, tmp_path):
+def test_merge_writes_only_touched_dates(spark, tmp_path):
     t = dt.datetime
     hist = spark.createDataFrame(
         [("PT", t(2024, 1, d, 0, 0), t(2024, 1, d, 0, 15), float(d)) for d in (5, 6, 7)],
@@ -70,17 +70,24 @@ def test_merge_writes_only_touched_dates_and_deletes_nothing(spark, tmp_path):
                 out[os.path.join(dirpath, n)] = os.stat(os.path.join(dirpath, n)).st_mtime_ns
         return out
 
+    def merge(day, price):
+        end = t(2024, 1, day, 0, 15)
+        batch = spark.createDataFrame([("PT", t(2024, 1, day, 0, 0), end, price, 1)],
+                                      "bidding_zone string, period_start timestamp_ntz, "
+                                      "period_end timestamp_ntz, price_eur_mwh double, doc_seq bigint")
+        assert store.merge(batch, str(tmp_path / f"staged-{day}")) == 1
+
+    merge(8, 8.0)
     before = snapshot()
-    batch = spark.createDataFrame([("PT", t(2024, 1, 6, 0, 0), t(2024, 1, 6, 0, 15), 9.0, 1)],
-                                  "bidding_zone string, period_start timestamp_ntz, "
-                                  "period_end timestamp_ntz, price_eur_mwh double, doc_seq bigint")
-    assert store.merge(batch) == 1
+    merge(6, 9.0)
     after = snapshot()
-    assert all(after.get(f) == m for f, m in before.items())  # nothing changed or deleted
+    own = [f for f in before if "date=" in f]
+    assert own and all(after.get(f) == before[f] for f in own)  # other dates stay as they are
     new_dirs = {os.path.basename(os.path.dirname(f)) for f in set(after) - set(before)
                 if f.endswith(".parquet")}
     assert new_dirs == {"date=2024-01-06"}
     assert {tuple(r) for r in store.history().collect()} == {
         ("PT", t(2024, 1, 5, 0, 0), t(2024, 1, 5, 0, 15), 5.0),
         ("PT", t(2024, 1, 6, 0, 0), t(2024, 1, 6, 0, 15), 9.0),
-        ("PT", t(2024, 1, 7, 0, 0), t(2024, 1, 7, 0, 15), 7.0)}
+        ("PT", t(2024, 1, 7, 0, 0), t(2024, 1, 7, 0, 15), 7.0),
+        ("PT", t(2024, 1, 8, 0, 0), t(2024, 1, 8, 0, 15), 8.0)}

@@ -222,3 +222,10 @@ def test_late_status_invalid_document_and_empty_run(spark):
         late.write.mode("append").parquet(landing)
         job.run(landing)
         assert _prices(job) == left
+
+
+def test_a_late_landing_does_not_override_a_later_fetch(spark):
+    landing, layout = _ingest_case(spark, [[(5, 1, _hour("50.0"))], [(3, 2, _hour("30.0"))]])
+    job = IncrementalIngest(spark, layout, _runs(spark, {1: "completed", 2: "completed"}))
+    job.run(landing, max_files=1)
+    assert _prices(job) == [50.0]
