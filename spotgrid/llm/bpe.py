@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.batches import int_lists, with_computed
 
-CACHED_WORDS = 1 << 16  # entries in each half of a task's caches of words and of pieces
+CACHED_WORDS = 1 << 18  # entries in each half of a task's caches of words and of pieces
 POSITION = (1 << 32) - 1  # a queue entry is rank << 32 | position
+SPACE = "\u0120"  # how byte-level BPE writes a space
 GONE = -1  # a symbol that was merged into the one before it
 
 
@@ -106,8 +107,9 @@ class ByteBpe:
                                                   use_regex=split["use_regex"]).pre_tokenize_str
         pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         merges = Merges(pairs, model["vocab"])
-        self.piece_ids = Remembered(lambda piece: array("i", merges.ids(piece)).tobytes())
-        self.spaced_word_ids = Remembered(lambda word: self.run_ids(" " + word))
+        self.merged = lambda piece: array("i", merges.ids(piece)).tobytes()
+        self.piece_ids = Remembered(self.merged)
+        self.spaced_word_ids = Remembered(self.spaced_word)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -118,6 +120,10 @@ class ByteBpe:
         for s, i in self.special.items():
             self.strings[i] = s.encode()
 
+    def spaced_word(self, word: str) -> bytes:
+        """The ids of a word with a space before it; plain letters are always one piece."""
+        return self.merged(SPACE + word) if word.isascii() and word.isalpha() else self.run_ids(" " + word)
+
     def run_ids(self, text: str) -> bytes:
         return b"".join([self.piece_ids[p] for p, _ in self.pieces_of(text)])
 
