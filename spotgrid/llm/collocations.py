@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from spotgrid import session
 
 LONGEST = 4  # words in a phrase
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 BITMAP = 26  # a candidate's bit has so many binary digits
 BREAK = b"\xff"  # stands between pieces, as it occurs in no text
 #: Lower-cases A-Z, turns the characters that end a piece into BREAK and tabs into spaces.
@@ -70,29 +70,28 @@ class Shard:
         ``kept(hashes, counts)`` must keep all parts of a phrase that it keeps.
         """
         size, at = len(self.names), self.words  # at: the number of the kept phrase that starts at each word
-        counts = np.bincount(at, minlength=size)
-        counts[0] = 0
-        spelled, hashes = np.arange(size)[:, None], self.hashes * MIX
-        for length in range(1, LONGEST + 1):
-            if length > 1:
-                ahead = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
-                ahead = ahead[ahead + length <= len(self.words)]
-                codes = at[ahead].astype(np.int64) * size + self.words[ahead + length - 1]
-                found, counts = np.unique(codes, return_counts=True)
-                before, last = found // size, found % size
-                spelled = np.c_[spelled[before], last]
-                hashes = (hashes[before] ^ self.hashes[last]) * MIX
-            keep = np.flatnonzero(kept(hashes, counts) & (counts > 0))
-            yield hashes[keep], counts[keep], spelled[keep]
-            # Phrases are numbered from 1, and row 0 of their tables stays unused.
-            renumbered = np.zeros(len(counts), np.int32)
-            renumbered[keep] = np.arange(1, len(keep) + 1)
-            if length == 1:
-                at = renumbered[at]
-            else:
-                at = np.zeros(len(self.words), np.int32)
-                at[ahead] = renumbered[np.searchsorted(found, codes)]
-            spelled, hashes = (np.concatenate([x[:1], x[keep]]) if len(x) else x for x in (spelled, hashes))
+        found, counts, hashes = np.arange(size), np.bincount(at, minlength=size), self.hashes * MIX
+        counts[0] = 0  # breaks
+        keep = np.flatnonzero(kept(hashes, counts) & (counts > 0))
+        spelled, codes, ahead = keep[:, None], at, slice(None)
+        for length in range(2, LONGEST + 2):
+            hashes = hashes[keep]
+            yield hashes, counts[keep], spelled
+            if length > LONGEST or not len(keep):
+                return
+            # Kept phrases are numbered from 1 where they occur; 0 stands for all others.
+            found = found[keep]
+            place = np.minimum(np.searchsorted(found, codes), len(found) - 1)
+            numbers = np.zeros(len(self.words), np.int32)
+            numbers[ahead] = np.where(found[place] == codes, place + 1, 0)
+            ahead = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+            ahead = ahead[ahead + length <= len(self.words)]
+            codes = (numbers[ahead] - 1).astype(np.int64) * size + self.words[ahead + length - 1]
+            del place, numbers
+            found, counts = np.unique(codes, return_counts=True)
+            hashes = (hashes[found // size] ^ self.hashes[found % size]) * MIX
+            keep = np.flatnonzero(kept(hashes, counts))
+            spelled = np.c_[spelled[found[keep] // size], found[keep] % size]
 
 
 def bit_of(hashes: np.ndarray) -> np.ndarray:
