@@ -34,6 +34,7 @@ BSD_DISCLAIMER = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRI
 
 #: Public licence notices: name, text.
 TEMPLATES = [
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -41,6 +42,7 @@ TEMPLATES = [
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:"),
+    ("Apache-2.0", "Apache License 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
@@ -88,11 +90,13 @@ TEMPLATES = [
     ("All rights reserved", "All rights reserved."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES} - {"All rights reserved"})]
 
 
 def bigrams(text: Column) -> Column:
-    """array<long>: hashes of a text's pairs of neighbouring words, in order."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """array<long>: hashes of a text's pairs of neighbouring words, in order; licence and license are one word."""
+    one_spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    words = F.split(F.trim(F.regexp_replace(one_spelling, r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
     return F.array_compact(pairs)
 
