@@ -1,16 +1,16 @@
 """Mine phrases whose words occur together more often than apart, per language.
 
 Frequent phrases are found by SON partitioning.  Each shard of the documents is mined
-completely, at a support lowered in proportion to its share of the text: a phrase that is
-frequent overall reaches that in at least one shard.  Local counts, with the most that shards
-which did not report a phrase can hold, bound its total from above; phrases whose bound
-reaches the support are candidates, and are then counted in all shards exactly.
+completely, at a support lowered in proportion to its share of the text, and fourfold on top:
+what shards do not report of a phrase then adds up to less than a quarter of the support.
+Phrases whose reported counts pass the other three quarters are candidates, and are then
+counted in all shards exactly.
 
-A shard is one task's documents, mined level by level, since a phrase is no more frequent than
-its parts.  Candidates reach the second pass as a bitmap of fixed size: it may let further
-phrases through, which their exact counts then drop.  With more shards than the support, the
-local support is one and the first pass counts every phrase; it then shuffles a hash and a
-count for each distinct phrase of a shard.
+A shard is a bounded part of one task's documents, mined level by level, since a phrase is no
+more frequent than its parts.  It reports phrases as sorted hashes, packed by ranges of hashes; a
+range's reports meet in one task, and there are as many ranges as shards, so a task reads about
+as many phrases as one shard reports.  Candidates reach the second pass as a bitmap of fixed size.  Phrases with
+equal hashes and full bitmaps let further phrases through, which their exact counts then drop.
 
 Defined results: null texts count as empty ones; rows without a language have the language
 ``und``; repeated rows count each; an empty table has no phrases.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from spotgrid import session
 
 LONGEST = 4  # words in a phrase
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
+SLACK = 4  # one part in so many of the support may go unreported
+DIGITS = 40  # binary digits of a reported hash
 BITMAP = 26  # a candidate's bit has so many binary digits
 BREAK = b"\xff"  # stands between pieces, as it occurs in no text
 #: Lower-cases A-Z, turns the characters that end a piece into BREAK and tabs into spaces.
@@ -40,9 +42,12 @@ MIX = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's bits, for multiplicati
 
 
 class Shard:
-    """The words of a task's documents as numbers, with 0 between pieces."""
+    """The words of documents as numbers, with 0 between pieces.
 
-    def __init__(self, batches: Iterator[pa.RecordBatch]):
+    Reads no further batch once it has ``most`` bytes of text.
+    """
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], most: int):
         number = count(1).__next__
         known: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(number, {BREAK: 0}))
         self.bytes, self.totals, parts = 0, defaultdict(int), [np.zeros(1, np.int32)]
@@ -54,6 +59,8 @@ class Shard:
                 parts.append(ids)
                 self.bytes += len(text)
                 self.totals[lang] += np.count_nonzero(ids)
+            if self.bytes >= most:
+                break
         self.words = np.concatenate(parts)
         self.names = [b""] * number()
         self.langs = np.zeros(len(self.names), np.int32)
@@ -73,7 +80,7 @@ class Shard:
         found, counts, hashes = np.arange(size), np.bincount(at, minlength=size), self.hashes * MIX
         counts[0] = 0  # breaks
         keep = np.flatnonzero(kept(hashes, counts) & (counts > 0))
-        spelled, codes, ahead = keep[:, None], at, slice(None)
+        spelled, codes, ahead = keep[:, None].astype(np.int32), at, slice(None)
         for length in range(2, LONGEST + 2):
             hashes = hashes[keep]
             yield hashes, counts[keep], spelled
@@ -91,11 +98,36 @@ class Shard:
             found, counts = np.unique(codes, return_counts=True)
             hashes = (hashes[found // size] ^ self.hashes[found % size]) * MIX
             keep = np.flatnonzero(kept(hashes, counts))
-            spelled = np.c_[spelled[found[keep] // size], found[keep] % size]
+            spelled = np.c_[spelled[found[keep] // size], (found[keep] % size).astype(np.int32)]
+
+
+def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Shard]:
+    for batch in batches:
+        yield Shard(chain([batch], batches), most)
+
+
+def packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted hashes and their counts, compressed by the place of each byte in its number."""
+    numbers = np.stack([np.diff(hashes, prepend=np.uint64(0)), counts.astype(np.uint64)])
+    return pa.compress(numbers.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(report: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(pa.decompress(report, size * 16, codec="zstd", asbytes=True), np.uint8).reshape(2, 8, size)
+    steps, counts = np.ascontiguousarray(places.transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    return np.cumsum(steps, dtype=np.uint64), counts
 
 
-def bit_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - BITMAP)
+def candidate_bits(reports: pa.Table, support: int) -> pa.Table:
+    """Bits of the phrases in one range of hashes that may have the support, by cell of 64 bits."""
+    pairs = [unpacked(report.as_py(), size.as_py()) for report, size in zip(reports["report"], reports["size"])]
+    hashes, at = np.unique(np.concatenate([hashes for hashes, _ in pairs]), return_inverse=True)
+    reported = np.bincount(at, np.concatenate([counts for _, counts in pairs]))
+    bits = hashes[SLACK * reported > (SLACK - 1) * support] >> np.uint64(DIGITS - BITMAP)
+    cells, first = np.unique(bits >> np.uint64(6), return_index=True)
+    ones = np.uint64(1) << (bits & np.uint64(63))
+    joined = np.bitwise_or.reduceat(ones, first) if len(first) else ones
+    return pa.table({"cell": cells.view(np.int64), "bits": joined.view(np.int64)})
 
 
 def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
@@ -107,44 +139,48 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1
-    texts = texts.coalesce(-(-size // SHARD_BYTES))
+    ranges, most = -(-size // SHARD_BYTES), 2 * SHARD_BYTES
+    texts = texts.coalesce(ranges)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard(batches)
-        least = max(1, -(-support * shard.bytes // size))
-        # What the shard may hold of a phrase that it does not report.
-        yield pa.RecordBatch.from_pydict({"hash": pa.array([None], pa.int64()), "above": pa.array([least - 1], pa.int64())})
-        for hashes, counts, _ in shard.phrases(lambda hashes, counts: counts >= least):
-            yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "above": counts - (least - 1)})
-
-    local = session.materialize(
-        texts.mapInArrow(mine, "hash long, above long").groupBy("hash").agg(F.sum("above").alias("above")), f"{folder}/local")
-    unreported = local.where("hash is null").agg(F.max("above")).first()[0] or 0
-    bit = F.shiftrightunsigned("hash", 64 - BITMAP)
-    cells = (local.where(F.col("hash").isNotNull() & (F.col("above") + unreported >= support))
-             .groupBy(F.shiftright(bit, 6).alias("cell"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")).toArrow())
+        for shard in shards(batches, most):
+            least = max(1, -(-support * shard.bytes // (SLACK * size)))
+            found = [(hashes >> np.uint64(64 - DIGITS), counts) for hashes, counts, _ in
+                     shard.phrases(lambda hashes, counts: counts >= least)]
+            hashes, counts = (np.concatenate(parts) for parts in zip(*found))
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], counts[order]
+            starts = np.array([(k << DIGITS) // ranges for k in range(ranges)], np.uint64)
+            ends = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
+            for k, (start, end) in enumerate(zip(ends, ends[1:])):
+                if start < end:
+                    yield pa.RecordBatch.from_pydict({
+                        "range": pa.array([k], pa.int64()), "size": pa.array([end - start], pa.int64()),
+                        "report": pa.array([packed(hashes[start:end], counts[start:end])], pa.binary())})
+
+    cells = (texts.mapInArrow(mine, "range long, size long, report binary").groupBy("range")
+             .applyInArrow(lambda reports: candidate_bits(reports, support), "cell long, bits long").toArrow())
     bitmap = np.zeros(1 << BITMAP - 6, np.uint64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    np.bitwise_or.at(bitmap, cells["cell"].to_numpy(), cells["bits"].to_numpy().view(np.uint64))
     candidates = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, bits = Shard(batches), candidates.value
+        bits, columns = candidates.value, ["lang", "phrase", "n"]
 
         def is_candidate(hashes: np.ndarray, _: np.ndarray) -> np.ndarray:
-            at = bit_of(hashes)
+            at = hashes >> np.uint64(64 - BITMAP)
             return bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0
 
-        columns = ["lang", "phrase", "n"]
-        yield pa.RecordBatch.from_arrays([pa.array(shard.totals, pa.string()), pa.nulls(len(shard.totals), pa.string()),
-                                          pa.array(map(int, shard.totals.values()), pa.int64())], names=columns)
-        for _, counts, spelled in shard.phrases(is_candidate):
-            for start in range(0, len(counts), 1 << 16):
-                some = spelled[start:start + (1 << 16)]
-                phrases = [b" ".join(map(shard.names.__getitem__, words)) for words in some.tolist()]
-                langs = [shard.lang_names[k] for k in shard.langs[some[:, 0]].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                                  pa.array(counts[start:start + (1 << 16)])], names=columns)
+        for shard in shards(batches, most):
+            yield pa.RecordBatch.from_arrays([pa.array(shard.totals, pa.string()), pa.nulls(len(shard.totals), pa.string()),
+                                              pa.array(map(int, shard.totals.values()), pa.int64())], names=columns)
+            for _, counts, spelled in shard.phrases(is_candidate):
+                for start in range(0, len(counts), 1 << 16):
+                    some = spelled[start:start + (1 << 16)]
+                    phrases = [b" ".join(map(shard.names.__getitem__, words)) for words in some.tolist()]
+                    langs = [shard.lang_names[k] for k in shard.langs[some[:, 0]].tolist()]
+                    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                                      pa.array(counts[start:start + (1 << 16)])], names=columns)
 
     counted = texts.mapInArrow(recount, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return session.materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= support)), f"{folder}/counts")
