@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid import session
+from spotgrid.llm.batches import ROWS
 
 LONGEST = 4  # words in a phrase
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 SLACK = 4  # one part in so many of the support may go unreported
 DIGITS = 40  # binary digits of a reported hash
 BITMAP = 26  # a candidate's bit has so many binary digits
@@ -102,8 +103,9 @@ class Shard:
 
 
 def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Shard]:
-    for batch in batches:
-        yield Shard(chain([batch], batches), most)
+    parts = (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS))
+    for part in parts:
+        yield Shard(chain([part], parts), most)
 
 
 def packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
@@ -142,21 +144,24 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
     ranges, most = -(-size // SHARD_BYTES), 2 * SHARD_BYTES
     texts = texts.coalesce(ranges)
 
+    def report(shard: Shard) -> Iterator[pa.RecordBatch]:
+        least = max(1, -(-support * shard.bytes // (SLACK * size)))
+        found = [(hashes >> np.uint64(64 - DIGITS), counts) for hashes, counts, _ in
+                 shard.phrases(lambda hashes, counts: counts >= least)]
+        hashes, counts = (np.concatenate(parts) for parts in zip(*found))
+        del found
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        starts = np.array([(k << DIGITS) // ranges for k in range(ranges)], np.uint64)
+        ends = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
+        for k, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start < end:
+                yield pa.RecordBatch.from_pydict({
+                    "range": pa.array([k], pa.int64()), "size": pa.array([end - start], pa.int64()),
+                    "report": pa.array([packed(hashes[start:end], counts[start:end])], pa.binary())})
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, most):
-            least = max(1, -(-support * shard.bytes // (SLACK * size)))
-            found = [(hashes >> np.uint64(64 - DIGITS), counts) for hashes, counts, _ in
-                     shard.phrases(lambda hashes, counts: counts >= least)]
-            hashes, counts = (np.concatenate(parts) for parts in zip(*found))
-            order = np.argsort(hashes)
-            hashes, counts = hashes[order], counts[order]
-            starts = np.array([(k << DIGITS) // ranges for k in range(ranges)], np.uint64)
-            ends = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
-            for k, (start, end) in enumerate(zip(ends, ends[1:])):
-                if start < end:
-                    yield pa.RecordBatch.from_pydict({
-                        "range": pa.array([k], pa.int64()), "size": pa.array([end - start], pa.int64()),
-                        "report": pa.array([packed(hashes[start:end], counts[start:end])], pa.binary())})
+        return chain.from_iterable(map(report, shards(batches, most)))  # holds one shard at a time
 
     cells = (texts.mapInArrow(mine, "range long, size long, report binary").groupBy("range")
              .applyInArrow(lambda reports: candidate_bits(reports, support), "cell long, bits long").toArrow())
@@ -164,23 +169,25 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
     np.bitwise_or.at(bitmap, cells["cell"].to_numpy(), cells["bits"].to_numpy().view(np.uint64))
     candidates = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_candidates(shard: Shard) -> Iterator[pa.RecordBatch]:
         bits, columns = candidates.value, ["lang", "phrase", "n"]
 
         def is_candidate(hashes: np.ndarray, _: np.ndarray) -> np.ndarray:
             at = hashes >> np.uint64(64 - BITMAP)
             return bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0
 
-        for shard in shards(batches, most):
-            yield pa.RecordBatch.from_arrays([pa.array(shard.totals, pa.string()), pa.nulls(len(shard.totals), pa.string()),
-                                              pa.array(map(int, shard.totals.values()), pa.int64())], names=columns)
-            for _, counts, spelled in shard.phrases(is_candidate):
-                for start in range(0, len(counts), 1 << 16):
-                    some = spelled[start:start + (1 << 16)]
-                    phrases = [b" ".join(map(shard.names.__getitem__, words)) for words in some.tolist()]
-                    langs = [shard.lang_names[k] for k in shard.langs[some[:, 0]].tolist()]
-                    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                                      pa.array(counts[start:start + (1 << 16)])], names=columns)
+        yield pa.RecordBatch.from_arrays([pa.array(shard.totals, pa.string()), pa.nulls(len(shard.totals), pa.string()),
+                                          pa.array(map(int, shard.totals.values()), pa.int64())], names=columns)
+        for _, counts, spelled in shard.phrases(is_candidate):
+            for start in range(0, len(counts), 1 << 16):
+                some = spelled[start:start + (1 << 16)]
+                phrases = [b" ".join(map(shard.names.__getitem__, words)) for words in some.tolist()]
+                langs = [shard.lang_names[k] for k in shard.langs[some[:, 0]].tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                                  pa.array(counts[start:start + (1 << 16)])], names=columns)
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(count_candidates, shards(batches, most)))
 
     counted = texts.mapInArrow(recount, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return session.materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= support)), f"{folder}/counts")
