@@ -2,17 +2,17 @@
 
 For every interval start the nodes are the zones with a price at exactly that
 start, and an edge joins two linked zones whose prices differ by at most the
-tolerance.  Connected components are found for all starts at once by
-min-label propagation: each round, every node takes the smallest label among
-itself and its neighbours (a join of the edges with the labels and a hash
-aggregate), until no label changes.  Rounds are bounded by the diameter of the
-largest component, and each round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor costs one round.
+tolerance.  Connected components are found for all starts at once by contraction:
+each round ties every node's neighbours to the smallest of them, first those
+after the node, then those before it.  That about halves the length of chains, so the
+number of rounds grows with the logarithm of the longest one.  Each round's edges are written
+below the shared checkpoint folder, so lineage stays short and a lost executor costs one
+round.  A window holds the links of one zone at one start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.operators import decoupling as dc
@@ -20,35 +20,43 @@ from spotgrid.operators.profiles import START, ZONE, priced
 from spotgrid.session import materialize, new_work_dir
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """One round over edges from a zone ``hi`` to a smaller one ``lo``; components stay the same."""
+    def ends(a, b):
+        return F.struct(F.col(a).alias("node"), F.col(b).alias("other"))
+
+    around = Window.partitionBy(START, "node")
+    later = (edges.select(START, F.explode(F.array(ends("hi", "lo"), ends("lo", "hi"))).alias("e")).select(START, "e.*")
+             .withColumn("first", F.least("node", F.min("other").over(around)))
+             .where(F.col("other") > F.col("node"))
+             .select(START, F.col("other").alias("hi"), F.col("first").alias("lo")).distinct())
+    first = F.min("lo").over(Window.partitionBy(START, "hi")).alias("first")
+    return (later.select(START, F.array("hi", "lo").alias("nodes"), first)
+            .select(START, F.explode("nodes").alias("hi"), F.col("first").alias("lo"))
+            .where(F.col("hi") != F.col("lo")).distinct())
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every zone is tied to one other at most, which is tied to no smaller one."""
+    ends = edges.select(START, F.explode(F.create_map("hi", F.lit(1), "lo", F.lit(0))).alias("node", "tied"))
+    ties = ends.groupBy(START, "node").agg(F.sum("tied").alias("ties"), F.min("tied").alias("least"))
+    return ties.where((F.col("ties") > 1) | ((F.col("ties") > 0) & (F.col("least") == 0))).isEmpty()
+
+
 def coupling_components(prices: DataFrame, links: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """One row per priced zone and start: its component's smallest zone and size."""
-    spark = prices.sparkSession
-    work = new_work_dir(spark, "coupling")
+    work = new_work_dir(prices.sparkSession, "coupling")
     nodes = priced(prices).where(F.col("p").isNotNull()).select(ZONE, START).distinct()
-    pairs = dc.link_pairs(links)
-    coupled = (dc.link_spread(prices, pairs)
+    coupled = (dc.link_spread(prices, dc.link_pairs(links))
                .where(F.col("price_diff") <= F.lit(float(tolerance)))
-               .select(START, F.col("zone_lo").alias("u"), F.col("zone_hi").alias("v")))
-    edges = coupled.unionByName(coupled.select(START, F.col("v").alias("u"), F.col("u").alias("v")))
-    edges = materialize(edges, f"{work}/edges")
-    labels = materialize(edges.select(START, F.col("u").alias(ZONE)).distinct()
-                         .withColumn("label", F.col(ZONE)), f"{work}/round=0")
-    rounds = 0
-    while True:
-        offers = (edges.join(labels.withColumnRenamed(ZONE, "v"), [START, "v"])
-                  .select(START, F.col("u").alias(ZONE), "label"))
+               .select(START, F.col("zone_hi").alias("hi"), F.col("zone_lo").alias("lo")))
+    edges, rounds = materialize(coupled, f"{work}/round=0"), 0
+    while not _settled(edges):
         rounds += 1
-        nxt = materialize(labels.unionByName(offers).groupBy(START, ZONE)
-                          .agg(F.min("label").alias("label")), f"{work}/round={rounds}")
-        changed = (nxt.join(labels.withColumnRenamed("label", "_old"), [START, ZONE])
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            break
-    sized = labels.groupBy(START, "label").agg(F.count(F.lit(1)).alias("component_size"))
-    comp = labels.join(sized, [START, "label"])
-    return (nodes.join(comp, [ZONE, START], "left")
-            .select(ZONE, START,
-                    F.coalesce(F.col("label"), F.col(ZONE)).alias("component"),
-                    F.coalesce(F.col("component_size"), F.lit(1)).cast("bigint")
-                    .alias("component_size")))
+        edges = materialize(_contracted(edges), f"{work}/round={rounds}")
+    sizes = edges.groupBy(START, "lo").agg((F.count("*") + 1).alias("size"))
+    tied = edges.join(sizes, [START, "lo"]).select(START, F.col("hi").alias(ZONE), F.col("lo").alias("first"), "size")
+    areas = tied.unionByName(sizes.select(START, F.col("lo").alias(ZONE), F.col("lo").alias("first"), "size"))
+    return (nodes.join(areas, [ZONE, START], "left")
+            .select(ZONE, START, F.coalesce("first", ZONE).alias("component"),
+                    F.coalesce("size", F.lit(1)).cast("bigint").alias("component_size")))

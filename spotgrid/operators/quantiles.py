@@ -1,9 +1,8 @@
 """Exact and approximate quantiles.
 
 The exact median first counts each distinct value per group (a hash aggregate
-with map-side combine), then ranks the distinct values inside each group.  A
-window partition therefore holds one row per *distinct* price of a group, not
-one per row: a zone whose price never changes collapses to a single row.
+with map-side combine), then adds the counts up by whole euro.  Only the values in
+the euro that holds the middle are ranked, so no window holds all prices of a group.
 Approximate quantiles use Spark's mergeable quantile sketch.
 """
 
@@ -22,22 +21,24 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     """Exact median of ``value`` per group: the mean of the two middle values
     for an even count.  Groups without a non-null value are absent."""
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts
-              .withColumn("_hi", F.sum("_c").over(by_value))
-              .withColumn("_n", F.sum("_c").over(whole))
-              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    holds = lambda k: (F.col("_lo") <= k) & (k <= F.col("_hi"))
-    return (ranked
-            .where(holds(k1) | holds(k2))
-            .groupBy(*keys)
-            .agg(F.max(F.when(holds(k1), F.col(value))).alias("_v1"),
-                 F.max(F.when(holds(k2), F.col(value))).alias("_v2"))
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_euro", F.floor(value)))
+    euros = counts.groupBy(*keys, "_euro").agg(F.sum("_c").alias("_in"))
+    group = Window.partitionBy(*keys)
+    # Places of the two middle values, which are one for an odd count.
+    k1, k2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    holds = lambda k, after, upto: (F.col(after) < k) & (k <= F.col(upto))
+    middle = (euros.withColumns({"_n": F.sum("_in").over(group), "_upto": F.sum("_in").over(group.orderBy("_euro"))})
+              .withColumn("_before", F.col("_upto") - F.col("_in"))
+              .where(holds(k1, "_before", "_upto") | holds(k2, "_before", "_upto"))
+              .select(*keys, "_euro", "_n", "_before"))
+    by_value = Window.partitionBy(*keys, "_euro").orderBy(value)
+    ranked = (counts.join(middle, [*keys, "_euro"])
+              .withColumn("_hi", F.col("_before") + F.sum("_c").over(by_value))
+              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    return (ranked.groupBy(*keys)
+            .agg(F.max(F.when(holds(k1, "_lo", "_hi"), F.col(value))).alias("_v1"),
+                 F.max(F.when(holds(k2, "_lo", "_hi"), F.col(value))).alias("_v2"))
             .select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias(alias)))
 
 
