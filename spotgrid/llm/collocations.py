@@ -39,6 +39,7 @@ BITMAP = 26  # a candidate's bit has so many binary digits
 BREAK = b"\xff"  # stands between pieces, as it occurs in no text
 #: Lower-cases A-Z, turns the characters that end a piece into BREAK and tabs into spaces.
 CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+PARTS = 128  # a language's phrases are ranked in so many parts
 MIX = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's bits, for multiplicative hashing
 
 
@@ -224,8 +225,11 @@ def collocations(docs: DataFrame, support: int = 30, scale: int = 2_000_000, cov
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     percent = [F.col(c).cast("decimal(28,0)") * by for c, by in (("longer", 100), ("a", covered))]
     left = scored.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (percent[0] < percent[1]))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each part of a language first, so that the last window stays small.
+    ranked = left.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     totals = counts.where("phrase is null").select("lang", "n")
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").alias("score"))
