@@ -3,21 +3,21 @@
 Texts are normalised to lower-case words.  Lines, paragraphs and, anywhere in the text,
 stretches as long as a template are compared with it by the Dice coefficient of their sets
 of word bigrams.  Whatever reaches the threshold shares a certain number of bigrams with the template,
-so only texts that hold as many are looked at closely.  Everything is DataFrame code inside the
-scan of the table.
+so only texts that hold as many are looked at closely, and of their lines and paragraphs only
+those of a size that can reach it.  Everything is DataFrame code; only statements are shuffled.
 
 Of overlapping statements the one that shares the most bigrams with its template counts, so
 a notice is not also reported as a similar licence.
 
 Defined results: null texts and passages of fewer than two words match nothing; repeated
-rows of one id count as one document.
+rows count once, and different texts with one id as parts of one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BSD_CONDITIONS = (
@@ -106,15 +106,21 @@ def once(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def places(passages: Column) -> Column:
-    """array<struct<start, length>>: where the bigrams of a text's successive passages are among all of its own."""
-    def add(state: Column, passage: Column) -> Column:
-        words = F.regexp_count(passage, F.lit(r"[\p{L}\p{N}]+"))
-        return F.struct((state["at"] + words).alias("at"), F.array_append(
-            state["found"], F.struct(state["at"].alias("start"), (words - 1).alias("length"))).alias("found"))
+def passages(text: Column, grams: Column) -> Column:
+    """array<struct<start, length>>: where a text's lines and paragraphs are among its bigrams."""
+    parts = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|\n\s*\n|\n"), F.lit(0))
+    breaks = F.array_compact(F.transform(parts, lambda part, i: F.when(
+        part.startswith("\n"), F.struct(i.alias("at"), (F.length(part) > 1).alias("blank")))))
+    # Of the parts before the k-th break, k are breaks and the others words.
+    breaks = F.transform(breaks, lambda b, k: F.struct((b["at"] - k).alias("words"), b.blank.alias("blank")))
 
-    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("found"))
-    return F.filter(F.aggregate(passages, start, add)["found"], lambda p: p.length > 0)
+    def between(found: Column) -> Column:
+        ends = F.concat(F.array(F.lit(0)), found["words"], F.array(F.size(grams) + 1))
+        return once(ends, lambda e: F.filter(
+            F.zip_with(e, F.slice(e, 2, 1 << 30), lambda a, b: F.struct((a + 1).alias("start"), (b - a - 1).alias("length"))),
+            lambda p: p.length > 0))
+
+    return once(breaks, lambda found: F.concat(between(found), between(F.filter(found, lambda b: b.blank))))
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -128,16 +134,17 @@ def licence_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
     ``templates(licence, text)`` is a table of notices, small enough to broadcast.
     """
     # Rounded, as 6 * 0.8 / 1.2 is a little more than 4 in binary fractions.
-    least = F.ceil(F.round(F.size("grams") * (threshold / (2 - threshold)), 6))
+    ratio = threshold / (2 - threshold)
+    least, most = F.ceil(F.round(F.size("grams") * ratio, 6)), F.floor(F.round(F.col("length") / ratio, 6))
     notices = (templates.select("licence", bigrams(F.col("text")).alias("all"))
                .select("licence", F.array_distinct("all").alias("grams"), F.size("all").alias("length"))
                .agg(F.array_distinct(F.flatten(F.collect_list("grams"))).alias("known"),
-                    F.collect_list(F.struct("licence", "grams", "length", least.alias("least"))).alias("notices")))
+                    F.collect_list(F.struct("licence", "grams", "length", least.alias("least"), most.alias("most"))).alias("notices")))
     possible = once(F.array_intersect("grams", "known"), lambda held: F.filter(
         "notices", lambda n: F.size(F.array_intersect(n.grams, held)) >= n.least))
     near = (docs.select("doc_id", "text", bigrams(F.col("text")).alias("grams")).crossJoin(F.broadcast(notices))
             .withColumn("possible", possible).where(F.size("possible") > 0)
-            .withColumn("passages", F.array_union(places(F.split(F.lower("text"), "\n")), places(F.split(F.lower("text"), "\n\\s*\n")))))
+            .withColumn("passages", passages(F.col("text"), F.col("grams"))))
 
     def compared(notice: Column, start: Column, length: Column) -> Column:
         def score(passage: Column) -> Column:
@@ -150,16 +157,29 @@ def licence_matches(docs: DataFrame, templates: DataFrame, threshold: float = 0.
         last = F.size("grams") - notice.length + 1
         starts = F.array_distinct(F.array_compact(F.transform("grams", lambda g, i: F.when(
             F.array_contains(notice.grams, g), F.least(i + 1, last)))))
+        fitting = F.filter("passages", lambda p: p.length.between(notice.least, notice.most))
         return F.filter(F.concat(
-            F.transform("passages", lambda p: compared(notice, p.start, p.length)),
+            F.transform(fitting, lambda p: compared(notice, p.start, p.length)),
             F.transform(F.filter(starts, lambda i: i > 0), lambda i: compared(notice, i, notice.length))),
             lambda s: s.similarity >= threshold)
 
+    found = near.select("doc_id", F.xxhash64("text").alias("copy"), F.explode(F.flatten(F.transform("possible", statements))).alias("s"))
+    return best_statements(found).groupBy("doc_id", "licence").agg(
+        F.max("similarity").alias("similarity"), F.count("*").alias("passages"))
+
+
+def best_statements(found: DataFrame) -> DataFrame:
+    """Of a text's overlapping statements ``s``, those that share the most bigrams with their notices.
+
+    Statements are compared only within a stretch of the text that they cover without a gap.
+    """
     def take(taken: Column, s: Column) -> Column:
         overlaps = F.exists(taken, lambda t: (t.start < s.end) & (s.start < t.end))
         return F.when(overlaps, taken).otherwise(F.array_append(taken, s))
 
-    found = F.sort_array(F.flatten(F.transform("possible", statements)), asc=False)
-    return (near.select("doc_id", found.alias("found"))
-            .select("doc_id", F.explode(F.aggregate("found", F.slice("found", 1, 0), take)).alias("best"))
-            .groupBy("doc_id", "best.licence").agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("passages")))
+    in_order = Window.partitionBy("doc_id", "copy").orderBy("s.start", "s.end")
+    covered = F.max("s.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (found.withColumn("opens", F.coalesce(covered <= F.col("s.start"), F.lit(True)).cast("int"))
+                 .withColumn("stretch", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("doc_id", "copy", "stretch").agg(F.sort_array(F.collect_set("s"), asc=False).alias("found")))
+    return stretches.select("doc_id", F.inline(F.aggregate("found", F.slice("found", 1, 0), take)))
