@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions import clean_price, date_of
+from spotgrid.operators.decoupling import PAIR_KEYS, link_pairs, link_spread
+from spotgrid.operators.quarters import quarter_hour_history
 
 KEY = ["bidding_zone", "period_start"]
 
@@ -50,3 +52,26 @@ def price_forecast(prices: DataFrame, weeks: int = 4) -> DataFrame:
     return (cleaned.where(start >= today).withColumn("slot", F.date_format("period_start", "HH:mm"))
             .join(week_earlier, KEY, "left").join(typical, ["bidding_zone", "slot"], "left").join(zones, "bidding_zone", "left")
             .select(*KEY, F.col("price").alias("actual"), "week_earlier", forecast.alias("forecast")))
+
+
+def congestion_forecast(prices: DataFrame, links: DataFrame, threshold: float = 10.0, prior: float = 50.0) -> DataFrame:
+    """Per linked pair and priced quarter hour of the latest date, the ``chance`` that the prices decouple.
+
+    The chance is the pair's decoupled share at that hour on earlier dates, drawn towards its
+    ``base_rate`` over all hours as if that had been seen ``prior`` times.  A pair without earlier
+    prices takes the share of all pairs at that hour, or a half if there is none.
+    """
+    quarters = quarter_hour_history(prices)
+    latest = quarters.agg(F.max(date_of("period_start"))).first()[0]
+    today = F.lit((latest or dt.date(1970, 1, 1)).isoformat()).cast("timestamp_ntz")
+    rows = link_spread(quarters, link_pairs(links)).where("price_diff is not null").select(
+        *PAIR_KEYS, "period_start", F.hour("period_start").alias("hour"), (F.col("price_diff") > threshold).alias("decoupled"))
+
+    hours = rows.where(F.col("period_start") < today).groupBy(*PAIR_KEYS, "hour").agg(
+        F.count("*").alias("seen"), F.count_if("decoupled").alias("apart"))
+    pairs = hours.groupBy(*PAIR_KEYS).agg((F.sum("apart") / F.sum("seen")).alias("base_rate"))
+    everywhere = hours.groupBy("hour").agg((F.sum("apart") / F.sum("seen")).alias("share"))
+    drawn = ((F.coalesce("apart", F.lit(0)) + prior * F.col("base_rate")) / (F.coalesce("seen", F.lit(0)) + prior))
+    return (rows.where(F.col("period_start") >= today)
+            .join(hours, [*PAIR_KEYS, "hour"], "left").join(pairs, [*PAIR_KEYS], "left").join(everywhere, "hour", "left")
+            .select(*PAIR_KEYS, "period_start", "decoupled", "base_rate", F.coalesce(drawn, "share", F.lit(0.5)).alias("chance")))

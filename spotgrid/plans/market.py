@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, forecast, profiles as pf, quantiles, quarters
+from spotgrid.operators import clipping, coupling, coverage, decoupling as dc, forecast, gaps, profiles as pf, quantiles, quarters
 from spotgrid.session import materialize, new_work_dir
 from spotgrid.sources import tables
 
@@ -281,3 +281,13 @@ def quarter_hour_history(spark, tables_dir):
 def link_congestion_value(spark, tables_dir):
     """What each link's full capacity would have earned on the price gap, by month."""
     return quarters.link_congestion_value(tables.price_history(spark, tables_dir), tables.zone_links(spark, tables_dir))
+
+
+def congestion_forecast(spark, tables_dir):
+    """How likely each linked pair's prices are to decouple in the quarters of the latest day."""
+    return forecast.congestion_forecast(tables.price_history(spark, tables_dir), tables.zone_links(spark, tables_dir))
+
+
+def gap_free_history(spark, tables_dir):
+    """Every zone's quarter-hour prices without gaps, missing ones estimated."""
+    return gaps.gap_free_history(tables.price_history(spark, tables_dir), tables.zone_links(spark, tables_dir))
