@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# So many prices a task can group, with all links of their zones, in a few hundred MB.
+ROWS_PER_TASK = 250_000
 
 # Settings the jobs are tuned for: naive UTC wall time, adaptive execution
 # (runtime broadcast of small aggregates, skew splitting, partition coalescing)
@@ -28,6 +32,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def tasks_for(rows: DataFrame | int, spark: SparkSession | None = None, each: int | None = None) -> int:
+    """Number of tasks to deal ``rows`` (a stored table or its number of rows) to, ``each`` to a task.
+
+    Spark sizes tasks by compressed bytes, of which small rows need few: a task may get
+    tens of millions.  With this number its memory does not grow with the table.
+    """
+    spark, count = (spark, rows) if isinstance(rows, int) else (rows.sparkSession, rows.count())
+    return max(spark.sparkContext.defaultParallelism, math.ceil(count / (each or ROWS_PER_TASK)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
