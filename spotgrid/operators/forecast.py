@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions import clean_price, date_of
 from spotgrid.operators.decoupling import PAIR_KEYS, link_pairs, link_spread
 from spotgrid.operators.quarters import quarter_hour_history
+from spotgrid.session import tasks_for
 
 KEY = ["bidding_zone", "period_start"]
 
@@ -61,10 +62,11 @@ def congestion_forecast(prices: DataFrame, links: DataFrame, threshold: float =
     ``base_rate`` over all hours as if that had been seen ``prior`` times.  A pair without earlier
     prices takes the share of all pairs at that hour, or a half if there is none.
     """
-    quarters = quarter_hour_history(prices)
+    tasks = tasks_for(prices)
+    quarters = quarter_hour_history(prices, tasks)
     latest = quarters.agg(F.max(date_of("period_start"))).first()[0]
     today = F.lit((latest or dt.date(1970, 1, 1)).isoformat()).cast("timestamp_ntz")
-    rows = link_spread(quarters, link_pairs(links)).where("price_diff is not null").select(
+    rows = link_spread(quarters, link_pairs(links), tasks).where("price_diff is not null").select(
         *PAIR_KEYS, "period_start", F.hour("period_start").alias("hour"), (F.col("price_diff") > threshold).alias("decoupled"))
 
     hours = rows.where(F.col("period_start") < today).groupBy(*PAIR_KEYS, "hour").agg(
