@@ -11,7 +11,7 @@ from spotgrid import session
 from spotgrid.plans import market
 from spotgrid.sources import tables
 
-LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling"]
+LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype"]
 
 
 @pytest.fixture(scope="module")
