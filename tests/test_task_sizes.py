@@ -11,7 +11,8 @@ from spotgrid import session
 from spotgrid.plans import market
 from spotgrid.sources import tables
 
-LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype"]
+LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype",
+             "link_decoupling_by_hour"]
 
 
 @pytest.fixture(scope="module")
