@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators import decoupling as dc
 from spotgrid.operators.profiles import START, ZONE, priced
-from spotgrid.session import materialize, new_work_dir
+from spotgrid.session import materialize, new_work_dir, tasks_for
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
@@ -45,18 +45,18 @@ def _settled(edges: DataFrame) -> bool:
 
 def coupling_components(prices: DataFrame, links: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """One row per priced zone and start: its component's smallest zone and size."""
-    work = new_work_dir(prices.sparkSession, "coupling")
-    nodes = priced(prices).where(F.col("p").isNotNull()).select(ZONE, START).distinct()
-    coupled = (dc.link_spread(prices, dc.link_pairs(links))
+    work, tasks = new_work_dir(prices.sparkSession, "coupling"), tasks_for(prices)
+    nodes = priced(prices).where("p is not null").select(ZONE, START)
+    coupled = (dc.link_spread(prices, dc.link_pairs(links), tasks)
                .where(F.col("price_diff") <= F.lit(float(tolerance)))
                .select(START, F.col("zone_hi").alias("hi"), F.col("zone_lo").alias("lo")))
     edges, rounds = materialize(coupled, f"{work}/round=0"), 0
-    while not _settled(edges):
+    # Everything about a start stays in one task.
+    while not _settled(edges := edges.repartition(tasks, START)):
         rounds += 1
         edges = materialize(_contracted(edges), f"{work}/round={rounds}")
-    sizes = edges.groupBy(START, "lo").agg((F.count("*") + 1).alias("size"))
-    tied = edges.join(sizes, [START, "lo"]).select(START, F.col("hi").alias(ZONE), F.col("lo").alias("first"), "size")
-    areas = tied.unionByName(sizes.select(START, F.col("lo").alias(ZONE), F.col("lo").alias("first"), "size"))
-    return (nodes.join(areas, [ZONE, START], "left")
-            .select(ZONE, START, F.coalesce("first", ZONE).alias("component"),
-                    F.coalesce("size", F.lit(1)).cast("bigint").alias("component_size")))
+    size = (F.count("*").over(Window.partitionBy(START, "lo")) + 1).alias("size")
+    areas = (edges.select(START, F.array("hi", "lo").alias("zones"), F.col("lo").alias("first"), size)
+             .select(F.explode("zones").alias(ZONE), START, "first", "size"))
+    return (nodes.unionByName(areas, allowMissingColumns=True).repartition(tasks, START).groupBy(ZONE, START)
+            .agg(F.coalesce(F.max("first"), ZONE).alias("component"), F.coalesce(F.max("size"), F.lit(1)).cast("bigint").alias("component_size")))

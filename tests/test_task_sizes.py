@@ -12,7 +12,7 @@ from spotgrid.plans import market
 from spotgrid.sources import tables
 
 LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype",
-             "link_decoupling_by_hour", "link_price_correlation", "link_spread_tiers"]
+             "link_decoupling_by_hour", "link_price_correlation", "link_spread_tiers", "coupling_components"]
 
 
 @pytest.fixture(scope="module")
