@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotgrid import session
+from spotgrid.operators.quarters import quarter_hour_history
 from spotgrid.plans import market
 from spotgrid.sources import tables
 
@@ -34,6 +35,10 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
 
 
+def most_in_a_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("name", LINK_JOBS)
 def test_linked_prices_are_dealt_out_by_start(spark, folder, small_tasks, name):
     df = getattr(market, name)(spark, folder)
@@ -41,3 +46,9 @@ def test_linked_prices_are_dealt_out_by_start(spark, folder, small_tasks, name):
     # 2,880 prices at 100 a task
     assert re.search(r"hashpartitioning\(period_start#\d+, 29\), REPARTITION_BY_NUM", plan)
     assert df.count() > 0
+
+
+def test_a_task_gets_few_quarters(spark, folder, small_tasks):
+    quarters = quarter_hour_history(tables.price_history(spark, folder))
+    assert quarters.count() == 4 * 30 * 96
+    assert most_in_a_task(quarters) < 1000
