@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators import documents as docs_op
 from spotgrid.operators import quantiles, revisions
-from spotgrid.session import new_work_dir
+from spotgrid.session import new_work_dir, tasks_for
 from spotgrid.sources import tables
 from spotgrid.sources import requests as req
 from spotgrid.sources.store import HistoryStore, stage_batch
 
+# Slots that a task groups by zone and start; many are revisions of the same one.
+SLOTS_PER_TASK = 1_000_000
+
 
 def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row with its verdict and decoded periods."""
@@ -112,6 +115,12 @@ def _applicable_slots(spark, tables_dir, v: DataFrame, kinds=None) -> DataFrame:
     return slots
 
 
+def _dealt(slots: DataFrame, v: DataFrame, *keys: str) -> DataFrame:
+    """``slots`` of the parsed documents ``v``, dealt out by ``keys`` to as many tasks as their number needs."""
+    count = v.agg(F.sum("slot_count")).first()[0] or 0
+    return slots.repartition(tasks_for(count, v.sparkSession, SLOTS_PER_TASK), *keys)
+
+
 def dedup_revisions(spark, tables_dir):
     v = parsed_once(spark, tables_dir, "dedup-revisions")
     return revisions.dedup_revisions(_applicable_slots(spark, tables_dir, v))
@@ -136,7 +145,7 @@ def ingest_audit(spark, tables_dir):
     v = parsed_once(spark, tables_dir, "ingest-audit")
     runs = _publishable(spark, tables_dir, v)
     slots = docs_op.forward_fill_slots(docs_op.blocks(revisions.applicable(v, runs)))
-    return revisions.ingest_audit(docs_op.document_verdicts(v), slots, runs)
+    return revisions.ingest_audit(docs_op.document_verdicts(v), _dealt(slots, v, "run_id", "bidding_zone"), runs)
 
 
 def late_documents(spark, tables_dir):

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from spotgrid import session
+from spotgrid.operators.documents import PRICE_NAMESPACE
 from spotgrid.operators.quarters import quarter_hour_history
-from spotgrid.plans import market
+from spotgrid.plans import ingest, market
 from spotgrid.sources import tables
 
 LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype",
@@ -52,3 +54,31 @@ def test_a_task_gets_few_quarters(spark, folder, small_tasks):
     quarters = quarter_hour_history(tables.price_history(spark, folder))
     assert quarters.count() == 4 * 30 * 96
     assert most_in_a_task(quarters) < 1000
+
+
+@pytest.fixture(scope="module")
+def landed(spark, tmp_path_factory):
+    """Two runs on two dates, each with a day of quarter hours for four zones; documents and prices are made up for the test."""
+    path, day = str(tmp_path_factory.mktemp("documents")), dt.date(2026, 1, 1)
+    noon = dt.datetime(2026, 1, 2, 12)
+    xml = (f'<Publication_MarketDocument xmlns="{PRICE_NAMESPACE}"><TimeSeries><Period><timeInterval><start>2026-01-01T00:00Z</start>'
+           "<end>2026-01-02T00:00Z</end></timeInterval><resolution>PT15M</resolution><Point><position>1</position>"
+           "<price.amount>5.0</price.amount></Point></Period></TimeSeries></Publication_MarketDocument>")
+    rows = {
+        "price_documents": [(4 * run + zone, run, f"Z{zone}", "code", "", "", noon, noon, 200, xml) for run in (1, 2) for zone in range(4)],
+        "fetch_runs": [(run, "backfill", day + dt.timedelta(run), 1, 4, noon, noon, "completed") for run in (1, 2)],
+        "price_history": [("Z0", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1, 1), 1.0)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, tables.SCHEMAS[name]).write.parquet(tables.table_path(path, name))
+    return path
+
+
+@pytest.mark.parametrize("name, keys, expected", [
+    ("ingest_audit", ["run_id", "bidding_zone"], 8)])
+def test_slots_are_dealt_out_by_their_number(spark, landed, monkeypatch, name, keys, expected):
+    monkeypatch.setattr(ingest, "SLOTS_PER_TASK", 40, raising=False)
+    df = getattr(ingest, name)(spark, landed)
+    # 768 slots at 40 a task
+    dealt = r"hashpartitioning\(" + r"#\d+L?, ".join(keys) + r"#\d+L?, 20\), REPARTITION_BY_NUM"
+    assert re.search(dealt, df._jdf.queryExecution().executedPlan().toString())
+    assert df.count() == expected
