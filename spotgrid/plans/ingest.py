@@ -128,7 +128,7 @@ def dedup_revisions(spark, tables_dir):
 
 def revision_conflicts(spark, tables_dir):
     v = parsed_once(spark, tables_dir, "revision-conflicts")
-    return revisions.revision_conflicts(_applicable_slots(spark, tables_dir, v))
+    return revisions.revision_conflicts(_dealt(_applicable_slots(spark, tables_dir, v), v, *revisions.KEY))
 
 
 def upsert_change_log(spark, tables_dir):
