@@ -123,7 +123,7 @@ def _dealt(slots: DataFrame, v: DataFrame, *keys: str) -> DataFrame:
 
 def dedup_revisions(spark, tables_dir):
     v = parsed_once(spark, tables_dir, "dedup-revisions")
-    return revisions.dedup_revisions(_applicable_slots(spark, tables_dir, v))
+    return revisions.dedup_revisions(_dealt(_applicable_slots(spark, tables_dir, v), v, *revisions.KEY))
 
 
 def revision_conflicts(spark, tables_dir):

@@ -74,7 +74,8 @@ def landed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name, keys, expected", [
-    ("ingest_audit", ["run_id", "bidding_zone"], 8), ("revision_conflicts", ["bidding_zone", "period_start"], 384)])
+    ("ingest_audit", ["run_id", "bidding_zone"], 8), ("revision_conflicts", ["bidding_zone", "period_start"], 384),
+    ("dedup_revisions", ["bidding_zone", "period_start"], 384)])
 def test_slots_are_dealt_out_by_their_number(spark, landed, monkeypatch, name, keys, expected):
     monkeypatch.setattr(ingest, "SLOTS_PER_TASK", 40, raising=False)
     df = getattr(ingest, name)(spark, landed)
