@@ -83,3 +83,15 @@ def test_slots_are_dealt_out_by_their_number(spark, landed, monkeypatch, name, k
     dealt = r"hashpartitioning\(" + r"#\d+L?, ".join(keys) + r"#\d+L?, 20\), REPARTITION_BY_NUM"
     assert re.search(dealt, df._jdf.queryExecution().executedPlan().toString())
     assert df.count() == expected
+
+
+def test_a_call_reads_only_the_documents_of_its_date(spark, landed, monkeypatch):
+    read, apply = [], ingest.apply_documents
+
+    def recorded(store, v, *rest):
+        read.append(re.findall(r"PartitionFilters: \[.*?as_of#\d+ = ([0-9-]+)", v._jdf.queryExecution().executedPlan().toString()))
+        return apply(store, v, *rest)
+
+    monkeypatch.setattr(ingest, "apply_documents", recorded)
+    assert ingest.repeated_backfill(spark, landed).count() == 384
+    assert read == [["2026-01-02"], ["2026-01-03"]]
