@@ -37,6 +37,14 @@ def test_documents_overtaken_many_times(spark):
     assert {tuple(row) for row in found.collect()} == {row for row in expected if row[-1]}
 
 
+def test_late_documents_follow_the_fetch_sequence(spark):
+    day = timedelta(days=1)
+    docs = [(1, "Z", NOON + day, NOON + 3 * day), (2, "Z", NOON, NOON + 2 * day)]
+    found = revisions.late_documents(spark.createDataFrame(
+        docs, "doc_seq long, bidding_zone string, fetched_at timestamp_ntz, landed_at timestamp_ntz"))
+    assert [tuple(row) for row in found.collect()] == [(*docs[0], 1)]
+
+
 def test_median_of_groups_of_any_shape(spark):
     chance = random.Random(3)
     groups = {"wide": [chance.gauss(0, 300) for _ in range(2001)], "within a euro": [chance.random() for _ in range(500)],
