@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators import decoupling as dc
 from spotgrid.operators.profiles import START, ZONE, priced
-from spotgrid.session import materialize, new_work_dir, tasks_for
+from spotgrid.session import in_small_parts, materialize, new_work_dir, tasks_for
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def _settled(edges: DataFrame) -> bool:
 def coupling_components(prices: DataFrame, links: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """One row per priced zone and start: its component's smallest zone and size."""
     work, tasks = new_work_dir(prices.sparkSession, "coupling"), tasks_for(prices)
+    prices = in_small_parts(prices, tasks, ZONE, START)
     nodes = priced(prices).where("p is not null").select(ZONE, START)
     coupled = (dc.link_spread(prices, dc.link_pairs(links), tasks)
                .where(F.col("price_diff") <= F.lit(float(tolerance)))

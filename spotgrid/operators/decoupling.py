@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions import date_of, day_type, hour_of, percent
 from spotgrid.operators.profiles import START, ZONE, priced
-from spotgrid.session import tasks_for
+from spotgrid.session import in_small_parts, tasks_for
 
 PAIR_KEYS = ("zone_lo", "zone_hi")
 
@@ -57,17 +57,20 @@ def link_pairs(links: DataFrame) -> DataFrame:
 def link_spread(prices: DataFrame, pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Pair rows for every linked pair, keyed by ``zone_lo, zone_hi``.
 
-    Prices are first dealt out by their start to ``tasks`` tasks (by default, as many as their
-    number needs).  Then each is joined to the pairs its zone belongs to (one equi-join
+    Prices are first dealt out by their start to ``tasks`` tasks (by default, as many as the
+    number of a stored table needs).  Then each is joined to the pairs its zone belongs to (one equi-join
     on the zone against a table with one row per pair side) and aligned per
     pair and start by a hash aggregate, where it lies.
     """
+    if tasks is None:
+        tasks = tasks_for(prices)
+        prices = in_small_parts(prices, tasks, ZONE, START)
     sides = (pairs.select(F.col("zone_lo").alias(ZONE), "zone_lo", "zone_hi",
                           F.lit(True).alias("_is_lo"))
              .unionByName(pairs.select(F.col("zone_hi").alias(ZONE), "zone_lo", "zone_hi",
                                        F.lit(False).alias("_is_lo"))))
     grouped = (priced(prices).where("p is not null").select(ZONE, START, "p")
-               .repartition(tasks or tasks_for(prices), START).join(sides, ZONE)
+               .repartition(tasks, START).join(sides, ZONE)
                .groupBy(*PAIR_KEYS, START)
                .agg(F.max(F.when(F.col("_is_lo"), F.col("p"))).alias("price_a"),
                     F.max(F.when(~F.col("_is_lo"), F.col("p"))).alias("price_b")))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 # So many prices a task can group, with all links of their zones, in a few hundred MB.
 ROWS_PER_TASK = 250_000
 
+# To so many tasks at most, a shuffle writes rows as they come; for more, it first holds all rows of the task that reads them.
+DIRECT_TASKS = 200
+
 # Settings the jobs are tuned for: naive UTC wall time, adaptive execution
 # (runtime broadcast of small aggregates, skew splitting, partition coalescing)
 # and a disk-backed state store for streams.
@@ -42,6 +45,16 @@ def tasks_for(rows: DataFrame | int, spark: SparkSession | None = None, each: in
     return max(spark.sparkContext.defaultParallelism, math.ceil(count / (each or ROWS_PER_TASK)))
 
 
+def in_small_parts(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``rows`` of a stored table, ready to be dealt out to ``tasks`` tasks.
+
+    A task that reads a stored table may get tens of millions of rows, which it would have to hold
+    to deal them out to more than ``DIRECT_TASKS`` tasks.  For that many, rows are first
+    spread by ``keys`` over ``DIRECT_TASKS`` tasks.
+    """
+    return rows.repartition(DIRECT_TASKS, *keys) if tasks > DIRECT_TASKS else rows
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -50,6 +50,17 @@ def test_linked_prices_are_dealt_out_by_start(spark, folder, small_tasks, name):
     assert df.count() > 0
 
 
+@pytest.mark.parametrize("name", LINK_JOBS[2:])
+def test_tasks_that_read_prices_deal_them_out_to_few(spark, folder, small_tasks, monkeypatch, name):
+    expected = getattr(market, name)(spark, folder)
+    monkeypatch.setattr(session, "DIRECT_TASKS", 20, raising=False)
+    df = getattr(market, name)(spark, folder)
+    if name != "coupling_components":  # which has read them before
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(bidding_zone#\d+, period_start#\d+, 20\), REPARTITION_BY_NUM", plan)
+    assert df.count() == expected.count() > 0
+
+
 def test_a_task_gets_few_quarters(spark, folder, small_tasks):
     quarters = quarter_hour_history(tables.price_history(spark, folder))
     assert quarters.count() == 4 * 30 * 96
