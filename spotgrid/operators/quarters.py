@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions import clean_price
-from spotgrid.session import tasks_for
+from spotgrid.session import in_small_parts, tasks_for
 
 QUARTER = 15 * 60 * 1_000_000  # microseconds
 
@@ -24,12 +24,13 @@ def quarter_hour_history(prices: DataFrame, tasks: int | None = None) -> DataFra
         """Number of the first quarter that does not start before ``time``."""
         return F.ceil(F.timestamp_diff("MICROSECOND", epoch, F.col(time)) / QUARTER)
 
+    tasks = tasks or tasks_for(prices)
     first, last = quarter_from("period_start"), quarter_from("period_end") - 1
-    stored = prices.where(first <= last).select(
+    stored = in_small_parts(prices, tasks, "bidding_zone", "period_start").where(first <= last).select(
         "bidding_zone", "period_start", clean_price().alias("price"),
         F.timestamp_diff("MINUTE", F.col("period_start"), F.col("period_end")).cast("int").alias("minutes"),
         first.alias("first"), last.alias("last"), F.explode(F.sequence(F.floor(first / 4), F.floor(last / 4))).alias("hour"))
-    covered = stored.repartition(tasks or tasks_for(prices), "hour").select(
+    covered = stored.repartition(tasks, "hour").select(
         "bidding_zone", "hour", "period_start", "price", "minutes",
         F.explode(F.sequence(F.greatest("first", F.col("hour") * 4), F.least("last", F.col("hour") * 4 + 3))).alias("quarter"))
     start = F.timestamp_add("MINUTE", (F.col("quarter") * 15).cast("int"), epoch)

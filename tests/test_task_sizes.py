@@ -50,7 +50,7 @@ def test_linked_prices_are_dealt_out_by_start(spark, folder, small_tasks, name):
     assert df.count() > 0
 
 
-@pytest.mark.parametrize("name", LINK_JOBS[2:])
+@pytest.mark.parametrize("name", [*LINK_JOBS, "quarter_hour_history", "gap_free_history"])
 def test_tasks_that_read_prices_deal_them_out_to_few(spark, folder, small_tasks, monkeypatch, name):
     expected = getattr(market, name)(spark, folder)
     monkeypatch.setattr(session, "DIRECT_TASKS", 20, raising=False)
