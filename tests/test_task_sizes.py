@@ -67,6 +67,12 @@ def test_a_task_gets_few_quarters(spark, folder, small_tasks):
     assert most_in_a_task(quarters) < 1000
 
 
+def test_a_task_gets_few_quarters_without_gaps(spark, folder, small_tasks):
+    whole = market.gap_free_history(spark, folder)
+    assert whole.count() == 4 * 30 * 96
+    assert most_in_a_task(whole) < 1000
+
+
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
     """Two runs on two dates, each with a day of quarter hours for four zones; documents and prices are made up for the test."""
