@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spotgrid import session
 from spotgrid.operators.documents import PRICE_NAMESPACE
 from spotgrid.operators.quarters import quarter_hour_history
-from spotgrid.plans import ingest, market
+from spotgrid.plans import ingest, market, streams
 from spotgrid.sources import tables
 
 LINK_JOBS = ["link_congestion_value", "congestion_forecast", "link_daily_decoupling", "link_decoupling_by_daytype",
@@ -112,3 +112,8 @@ def test_a_call_reads_only_the_documents_of_its_date(spark, landed, monkeypatch)
     monkeypatch.setattr(ingest, "apply_documents", recorded)
     assert ingest.repeated_backfill(spark, landed).count() == 384
     assert read == [["2026-01-02"], ["2026-01-03"]]
+
+
+def test_runs_get_no_folders_of_their_own(spark, landed, tmp_path):
+    assert streams.incremental_ingest(spark, landed, work=str(tmp_path)).count() == 384
+    assert not [path for path in (tmp_path / "held_blocks").iterdir() if path.is_dir()]
